@@ -22,7 +22,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -67,9 +67,22 @@ def flatten(sdf):
     return sdf.select(*cols).toPandas()
 
 
+def flatten_pandas(df: pd.DataFrame) -> pd.DataFrame:
+    """DuckDB struct columns (dicts) to parent_child columns."""
+    out = {}
+    for c in df.columns:
+        sample = next((v for v in df[c] if v is not None), None)
+        if isinstance(sample, dict):
+            for k in sample:
+                out[f"{c}_{k}"] = [None if v is None else v.get(k) for v in df[c]]
+        else:
+            out[c] = list(df[c])
+    return pd.DataFrame(out, columns=list(out)) if out else df
+
+
 def assert_same(sdf, folder: str, sql: str) -> None:
     got = flatten(sdf)
-    want = duck(folder, sql)
+    want = flatten_pandas(duck(folder, sql))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = _rows(got), _rows(want)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
