@@ -25,19 +25,22 @@ def max_before(
     value: str,
     block: Column,
     out: str = "max_before",
+    inclusive: bool = False,
 ) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same partition with smaller ``order_by``.
 
-    ``block`` maps a row to its block; it must be non-decreasing in
-    ``order_by`` within a partition (e.g. ``floor(offset / size)``).  Rows
-    that share an ``order_by`` value are not before each other.
+    ``order_by`` must be an integral column.  ``block`` maps a row to its
+    block; it must be non-decreasing in ``order_by`` within a partition (e.g.
+    ``floor(offset / size)``).  Rows that share an ``order_by`` value are not
+    before each other; with ``inclusive`` they and the row itself count too.
     """
     keys = list(partition_by)
     d = df.withColumn("_blk", block)
     per_block = d.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_blk").orderBy(order_by).rangeBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order_by).rangeBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
     within = d.withColumn("_within", F.max(value).over(inside))
     joined = within.join(carry, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.greatest("_carry", "_within")).drop("_blk", "_carry", "_within")
