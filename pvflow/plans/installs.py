@@ -18,7 +18,8 @@ from pyspark.sql.window import Window
 from pvflow.functions.keys import row_key
 from pvflow.operators.keyed import from_cells, latest_by_key, merge_families, to_cells
 from pvflow.plans import inputs
-from pvflow.session import scratch_path, table_path, use_utc
+from pvflow.operators.components import bipartite_components
+from pvflow.session import checkpoint_root, scratch_path, table_path, use_utc
 from pvflow.sinks.wide_column import WideColumnTable
 
 TRIPLE = ("user_id", "device_id", "package_name")
@@ -207,6 +208,15 @@ def approx_package_device_reach(spark: SparkSession, data_dir: str, lg_k: int =
     )
 
 
+def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and devices linked directly or through others, as connected groups."""
+    checkpoint_root(spark)
+    df = _installs(spark, data_dir)
+    linked = F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("device_id").isNotNull() & (
+        F.col("device_id") != "")
+    return bipartite_components(df.where(linked).select("user_id", "device_id"))
+
+
 # ---------------------------------------------------------------- validation
 
 def validation_reason(df: DataFrame) -> F.Column:
