@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pvflow.session import table_path, use_utc
-from pvflow.sources.topic import read_topic
+from pvflow.sources.topic import read_topic, spread
 
 BEHAVIOR_TOPIC = "behavior_topic"
 INSTALL_LOG = "install_log"
@@ -14,11 +14,18 @@ HOURLY_TRAFFIC = "hourly_traffic"
 TEXT_LINES = "text_lines"
 
 
+def parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, table_path(data_dir, BEHAVIOR_TOPIC))
+    return read_topic(spark, table_path(data_dir, BEHAVIOR_TOPIC), parallelism(spark))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)), parallelism(spark))

@@ -42,8 +42,7 @@ MIN_INSTALL_MS = 946684800000
 
 def source_view(spark: SparkSession, data_dir: str, name: str) -> str:
     """Expose ``<data_dir>/<name>.parquet`` under the catalog name ``name``."""
-    use_utc(spark)
-    spark.read.parquet(table_path(data_dir, name)).createOrReplaceTempView(name)
+    inputs.table(spark, data_dir, name).createOrReplaceTempView(name)
     return name
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from pvflow.functions.timefmt import HOUR_FORMAT, day_label, hour_label
 from pvflow.operators.traffic import hourly_pvuv
 from pvflow.plans import inputs
+from pvflow.session import checkpoint_root
 from pvflow.sources.topic import behavior_events, normalized_behavior
 
 KINDS = ("pv", "cart", "fav", "buy")
@@ -106,6 +107,8 @@ def propensity_scores(events: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     logged = labelled.select(
         "user_id", "label", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in FEATURES]
     )
+    # One row per user: materialise once so fitting and scoring do not re-read the events.
+    logged = logged.checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(logged)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train = assembled.where(~held_out(F.col("user_id")))
@@ -120,6 +123,7 @@ def propensity_scores(events: DataFrame, cutoff: _dt.datetime) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-16") -> DataFrame:
     """Each user's chance of buying in the last two days, from earlier behaviour."""
+    checkpoint_root(spark)
     c = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
     ev = _events(spark, data_dir).where(F.col("user_id").isNotNull())
     return propensity_scores(ev, c)
@@ -161,6 +165,7 @@ def segment_users(mix: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     user sits with its nearest centroid.  Only the k centroids reach the
     driver.
     """
+    mix = mix.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mix)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
@@ -180,6 +185,7 @@ def segment_users(mix: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users clustered into four segments by their behaviour mix."""
+    checkpoint_root(spark)
     return segment_users(behaviour_mix(_events(spark, data_dir, ("user_id", "behavior"))))
 
 
@@ -207,8 +213,9 @@ def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_categ
         weight = F.when(b == kind, F.lit(w)).otherwise(weight)
     fb = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
         "user_id", "item_id", F.coalesce("category_id", F.lit("")).alias("cat"), weight.alias("w"))
-    fb = fb.where(F.col("w") > 0)
-    ui = fb.groupBy("user_id", "item_id", "cat").agg(F.sum("w").alias("w"))
+    # Every (user, item, category) touched, with its feedback weight; materialised once.
+    touched = fb.groupBy("user_id", "item_id", "cat").agg(F.sum("w").alias("w")).checkpoint(eager=True)
+    ui = touched.where(F.col("w") > 0)
     uc = ui.groupBy("user_id", "cat").agg(F.sum("w").alias("cw"))
     user_total = Window.partitionBy("user_id")
     uc = uc.withColumn("share", F.col("cw") / F.sum("cw").over(user_total))
@@ -226,13 +233,12 @@ def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_categ
     from_all = users.join(F.broadcast(top_all.withColumn("_all", F.lit(0))), "_all").select(
         "user_id", "item_id", (F.lit(0.01) * F.col("iw") / F.lit(max_iw)).alias("score"))
     cands = from_cats.unionByName(from_all).groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    seen = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
-        "user_id", "item_id").distinct()
-    fresh = cands.join(seen, ["user_id", "item_id"], "left_anti")
+    fresh = cands.join(touched.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommended items per active user from views, carts, favourites and purchases."""
+    checkpoint_root(spark)
     return recommend(_events(spark, data_dir))

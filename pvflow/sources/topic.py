@@ -52,9 +52,30 @@ PERMISSIVE = "PERMISSIVE"
 _CORRUPT = "_corrupt_record"
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when it has fewer.
+
+    Files with a single large row group cannot be split, so a small input may
+    come back as one or two scan tasks and leave the payload parsing on one
+    core.  Only then are rows redistributed, by a hash of ``keys`` (so a later
+    aggregation on a superset of them needs no further shuffle) or
+    round-robin; a large input already has many scan tasks and is left as it
+    is.
+    """
+    if not min_partitions:
+        return df
+    try:
+        n = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if n >= min_partitions:
+        return df
+    return df.repartition(min_partitions, *keys) if keys else df.repartition(min_partitions)
+
+
+def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Batch read of topic records stored as Parquet (an export of the topic)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path), min_partitions, RECORD_ID)
 
 
 def _stream_glob(path: str) -> str:
