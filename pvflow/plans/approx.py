@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pvflow.functions.timefmt import day_label, hour_label
 from pvflow.plans import inputs
 from pvflow.plans.topic_sql import EVENTS_CTE
+from pvflow.session import checkpoint_root
 from pvflow.sources.topic import behavior_events, normalized_behavior
 
 # log2 of HLL buckets: 2^14 buckets give about 0.8% relative standard error.
@@ -38,15 +39,17 @@ def heavy_hitters(views: DataFrame, share: float = 0.001) -> DataFrame:
 
     Counts are exact: per-item counts combine in each task before the
     shuffle, so memory per task is bounded by the distinct items it sees and
-    spills beyond that.  The total is one scalar.
+    spills beyond that.  The counts are materialised once (one pass over the
+    events) and the total, a scalar, is summed from them.
     """
-    counts = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views_estimate"))
-    total = views.count()
+    counts = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views_estimate")).checkpoint(eager=True)
+    total = counts.agg(F.sum("views_estimate")).first()[0] or 0
     return counts.where(F.col("views_estimate") >= F.lit(share * total))
 
 
 def heavy_hitter_items(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Items reaching 0.1% of all views."""
+    checkpoint_root(spark)
     ev = behavior_events(inputs.topic(spark, data_dir), fields=("item_id", "behavior"))
     views = ev.where((normalized_behavior("behavior") == "pv") & F.col("item_id").isNotNull()).select("item_id")
     return heavy_hitters(views, share)

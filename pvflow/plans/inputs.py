@@ -28,4 +28,5 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.parquet(table_path(data_dir, name)), parallelism(spark))
+    path = table_path(data_dir, name)
+    return spread(spark.read.parquet(path), path, parallelism(spark))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pvflow.functions.timefmt import day_label, hour_label
 from pvflow.plans import inputs
@@ -42,18 +43,21 @@ FROM events WHERE user_id IS NOT NULL GROUP BY 1
 
 
 def retention(events: DataFrame) -> DataFrame:
-    """(cohort_day, day_offset, cohort_size, retained) by first-seen day."""
-    days = events.select("user_id", F.to_date(day_label("ts")).alias("day")).distinct()
-    cohorts = days.groupBy("user_id").agg(F.min("day").alias("cohort"))
-    visits = days.join(cohorts, "user_id").select(
-        "cohort", F.datediff("day", "cohort").alias("day_offset")
-    )
+    """(cohort_day, day_offset, cohort_size, retained) by first-seen day.
+
+    Each user's distinct active days are gathered per user; that set is
+    bounded by the calendar span, not by the user's event count, and the
+    events themselves are combined per task before the shuffle.
+    """
+    per_user = events.groupBy("user_id").agg(F.collect_set(F.to_date(day_label("ts"))).alias("days"))
+    visits = per_user.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day")).select(
+        "cohort", F.datediff("day", "cohort").alias("day_offset"))
     counts = visits.groupBy("cohort", "day_offset").agg(F.count(F.lit(1)).alias("retained"))
-    sizes = counts.where(F.col("day_offset") == 0).select("cohort", F.col("retained").alias("cohort_size"))
-    return counts.join(sizes, "cohort").select(
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("retained"))).over(Window.partitionBy("cohort"))
+    return counts.select(
         F.date_format("cohort", "yyyy-MM-dd").alias("cohort_day"),
         F.col("day_offset").cast("int").alias("day_offset"),
-        "cohort_size",
+        size.alias("cohort_size"),
         "retained",
     )
 

@@ -52,30 +52,41 @@ PERMISSIVE = "PERMISSIVE"
 _CORRUPT = "_corrupt_record"
 
 
-def spread(df: DataFrame, min_partitions: int | None, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks when it has fewer.
-
-    Files with a single large row group cannot be split, so a small input may
-    come back as one or two scan tasks and leave the payload parsing on one
-    core.  Only then are rows redistributed, by a hash of ``keys`` (so a later
-    aggregation on a superset of them needs no further shuffle) or
-    round-robin; a large input already has many scan tasks and is left as it
-    is.
+def _input_bytes(spark: SparkSession, path: str) -> int | None:
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(p).getLength())
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, path: str, min_partitions: int | None, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread a small scan over at least ``min_partitions`` tasks.
+
+    A small input (less than ``min_partitions`` splits of
+    ``spark.sql.files.maxPartitionBytes``) comes back as one or two scan
+    tasks, often a single row group, and would leave the payload parsing on
+    one core.  Only then are rows redistributed, by a hash of ``keys`` (so a
+    later aggregation on a superset of them needs no further shuffle) or
+    round-robin.  A large input already has many scan tasks and is left as it
+    is.  The size comes from one file-system call, not from planning the scan.
     """
     if not min_partitions:
         return df
-    try:
-        n = df.rdd.getNumPartitions()
-    except Exception:
+    size = _input_bytes(df.sparkSession, path)
+    if size is None:
         return df
-    if n >= min_partitions:
+    split = int(str(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    if size >= split * min_partitions:
         return df
     return df.repartition(min_partitions, *keys) if keys else df.repartition(min_partitions)
 
 
 def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Batch read of topic records stored as Parquet (an export of the topic)."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path), min_partitions, RECORD_ID)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path), path, min_partitions, RECORD_ID)
 
 
 def _stream_glob(path: str) -> str:

@@ -167,3 +167,60 @@ def test_word_count_files_writes_text_lines(spark):
     assert counts == {"hello": 2, "world": 1, "kelvin": 1, "caf": 1, "_1": 1}
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == sorted(f"{w} {n}" for w, n in counts.items())
+
+
+def _feed(spark, rows):
+    folder = tempfile.mkdtemp(prefix="pvflow-feed-")
+    topic_rows(spark, rows).write.mode("overwrite").parquet(folder + "/feed")
+    return folder + "/feed"
+
+
+def test_stream_jobs_fail_fast_on_malformed_payloads(spark):
+    from pvflow.plans import streams
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records, one with a corrupt payload.
+    feed = _feed(spark, [rec(b'{"user_id": "1"}', H(1), 0), rec(b"{bad", H(1), 1)])
+    base = scratch_path(spark, "failfast")
+    sink = streams.pvuv_sink(spark, streams.embedded_database_url("failfast_" + base[-6:]))
+    with pytest.raises(Exception, match="malformed payload"):
+        jobs.run_hourly_pvuv_upsert(read_topic_stream(spark, feed), sink, base + "/c1", mode=FAILFAST)
+    with pytest.raises(Exception, match="malformed payload"):
+        jobs.land_topic(read_topic_stream(spark, feed), "tmp.failfast_" + base[-6:], base + "/c2", mode=FAILFAST)
+
+
+def test_permissive_stream_quarantines_and_counts(spark):
+    from pvflow.plans import streams
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records: a duplicate delivery, a tombstone and a corrupt payload.
+    rows = [rec(b'{"user_id": "1"}', H(1), 0), rec(b'{"user_id": "1"}', H(1), 0), rec(None, H(1), 1),
+            rec(b"{bad", H(1, 5), 2), rec(b'{"user_id": 2}', H(1, 6), 3)]
+    feed = _feed(spark, rows)
+    base = scratch_path(spark, "permissive")
+    sink = streams.pvuv_sink(spark, streams.embedded_database_url("perm_" + base[-6:]))
+    jobs.run_hourly_pvuv_upsert(read_topic_stream(spark, feed), sink, base + "/c", mode=PERMISSIVE,
+                                quarantine_path=base + "/q")
+    assert [tuple(r) for r in sink.read().collect()] == [("2024-01-01 01:00", 2, 2)]
+    q = spark.read.parquet(base + "/q").collect()
+    assert [(r.offset, bytes(r.value)) for r in q] == [(2, b"{bad")]
+    # Restarting without new input changes nothing.
+    jobs.run_hourly_pvuv_upsert(read_topic_stream(spark, feed), sink, base + "/c", mode=PERMISSIVE,
+                                quarantine_path=base + "/q")
+    assert [tuple(r) for r in sink.read().collect()] == [("2024-01-01 01:00", 2, 2)]
+
+
+def test_landing_reset_needs_fresh_checkpoint(spark):
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    feed = _feed(spark, [rec(b'{"user_id": "1"}', H(1), 0)])
+    base = scratch_path(spark, "reset")
+    table = "tmp.reset_" + base[-6:]
+    jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c", mode=PERMISSIVE)
+    with pytest.raises(ValueError):
+        jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c", mode=PERMISSIVE, reset=True)
+    jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c2", mode=PERMISSIVE, reset=True)
+    assert spark.table(table).count() == 1
