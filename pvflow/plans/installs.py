@@ -193,7 +193,7 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_FIRST_SEEN_SQL = """
-SELECT device_id, min(reported_at) AS first_reported, count(DISTINCT package_name) AS n_packages,
+SELECT device_id, timezone('UTC', min(reported_at)) AS first_reported, count(DISTINCT package_name) AS n_packages,
        count(DISTINCT user_id) AS n_users
 FROM install_log WHERE device_id IS NOT NULL GROUP BY 1
 """
@@ -236,7 +236,8 @@ def install_report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INSTALL_REPORT_VALIDATION_SQL = """
-SELECT * FROM (
+SELECT user_id, device_id, package_name, first_install_time, unique_id, unique_id_md5, report_dt,
+       timezone('UTC', reported_at) AS reported_at, reason FROM (
   SELECT *, CASE
     WHEN user_id IS NULL OR trim(user_id, ' ') = '' OR device_id IS NULL OR trim(device_id, ' ') = ''
          OR package_name IS NULL OR trim(package_name, ' ') = '' THEN 'key_part'

@@ -107,7 +107,8 @@ a AS (
   SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
   FROM r)
-SELECT topic, partition, "offset", "timestamp", (epoch_us(ahead) - epoch_us("timestamp")) // 1000 AS lateness_ms
+SELECT topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
+       (epoch_us(ahead) - epoch_us("timestamp")) // 1000 AS lateness_ms
 FROM a WHERE epoch_us(ahead) - epoch_us("timestamp") > 600000000
 """
 

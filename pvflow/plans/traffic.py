@@ -205,7 +205,7 @@ def topic_decode(spark: SparkSession, data_dir: str, mode: str = PERMISSIVE) ->
 
 
 TOPIC_DECODE_SQL = EVENTS_CTE + """
-SELECT user_id, item_id, category_id, behavior, "timestamp" AS ts FROM events
+SELECT user_id, item_id, category_id, behavior, ts FROM events
 """
 
 
@@ -219,7 +219,7 @@ WITH records AS (
   SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", value
   FROM behavior_topic
 )
-SELECT topic, partition, "offset", "timestamp", value FROM records
+SELECT topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp", value FROM records
 WHERE value IS NOT NULL AND octet_length(value) > 0
   AND NOT coalesce(json_valid(try(decode(value)))
                    AND CASE WHEN json_valid(try(decode(value))) THEN json_type(try(decode(value))) END = 'OBJECT', false)

@@ -36,7 +36,7 @@ def user_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_FIRST_LAST_SEEN_SQL = EVENTS_CTE + """
-SELECT user_id, min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) AS n_events,
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_events,
        count(DISTINCT strftime(ts, '%Y-%m-%d %H:00')) AS active_hours
 FROM events WHERE user_id IS NOT NULL GROUP BY 1
 """

@@ -79,3 +79,14 @@ def create_table(
 def insert_by_position(df: DataFrame, name: str) -> None:
     """``INSERT INTO name SELECT ...``: columns matched by position."""
     df.write.insertInto(name)
+
+
+def read_table(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE,
+               max_readers: int | None = None) -> DataFrame:
+    """Read a catalog table by name, optionally capping the number of scan tasks.
+
+    The cap (``coalesce``) bounds the load a job puts on a shared store, at
+    the cost of parallelism; it merges scan splits without a shuffle.
+    """
+    df = spark.table(qualify(name, database))
+    return df.coalesce(max_readers) if max_readers else df

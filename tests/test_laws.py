@@ -224,3 +224,20 @@ def test_landing_reset_needs_fresh_checkpoint(spark):
         jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c", mode=PERMISSIVE, reset=True)
     jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c2", mode=PERMISSIVE, reset=True)
     assert spark.table(table).count() == 1
+
+
+def test_catalog_reload_by_position_and_schema_guard(spark):
+    from pvflow.sources.tables import create_table, read_table
+
+    src = spark.createDataFrame([("a", 1, 2), ("a", 1, 2), (None, None, 5)], "x string, y long, z long")
+    src.createOrReplaceTempView("reload_src")
+    base = scratch_path(spark, "reload")
+    name = "copy_" + base[-6:]
+    traffic_tables.reload_table(spark, "reload_src", name, reset=True)
+    traffic_tables.reload_table(spark, "reload_src", name)
+    assert read_table(spark, name, max_readers=1).count() == 6
+    traffic_tables.reload_table(spark, "reload_src", name, reset=True)
+    got = sorted(map(tuple, read_table(spark, name).collect()), key=str)
+    assert got == sorted([("a", 1, 2), ("a", 1, 2), (None, None, 5)], key=str)
+    with pytest.raises(ValueError):
+        create_table(spark, f"tmp.{name}", T.StructType([T.StructField("dt", T.StringType())]))
