@@ -241,3 +241,22 @@ def test_catalog_reload_by_position_and_schema_guard(spark):
     assert got == sorted([("a", 1, 2), ("a", 1, 2), (None, None, 5)], key=str)
     with pytest.raises(ValueError):
         create_table(spark, f"tmp.{name}", T.StructType([T.StructField("dt", T.StringType())]))
+
+
+def test_backfill_replaces_only_requested_days(spark):
+    from pvflow.streaming import jobs
+
+    # Made-up records on two days; the rebuild source loses the 02:00 hour of day one.
+    day1 = [rec(b'{"user_id": "1"}', H(1), 0), rec(b'{"user_id": "2"}', H(2), 1)]
+    day2 = [rec(b'{"user_id": "3"}', H(25), 2)]
+    base = scratch_path(spark, "backfill")
+    table, path = "tmp.backfill_" + base[-6:], base + "/table"
+    jobs.land_batch(spark, topic_rows(spark, day1 + day2), table, path)
+    source = topic_rows(spark, [day1[0], rec(b'{"user_id": "4"}', H(1, 30), 3)] + day2)
+    for attempt in range(2):
+        got = jobs.backfill_days(spark, source, table, path, f"{base}/staged{attempt}", "2024-01-01", "2024-01-01")
+        assert sorted(map(tuple, got.collect())) == [("2024-01-01", "01", 2)]
+        per_part = {(r.dt, r.hr): r.n for r in spark.table(table).groupBy("dt", "hr").count()
+                    .withColumnRenamed("count", "n").collect()}
+        assert per_part == {("2024-01-01", "01"): 2, ("2024-01-02", "01"): 1}
+    assert os.path.exists(f"{path}/dt=2024-01-01/hr=01/_SUCCESS")
