@@ -279,10 +279,14 @@ def audit_load(installs: DataFrame, key_name: str = "unique_id_md5") -> DataFram
     return latest.select(F.col("_key").alias(key_name), fam)
 
 
+# Buckets of lookup snapshots; size so one bucket file stays near a few hundred MB.
+LOOKUP_BUCKETS = 16
+
+
 def _lookup_table(spark: SparkSession, key: str, family: T.StructType, name: str) -> WideColumnTable:
     base = scratch_path(spark, name)
     table = f"tmp.{name}_{base.rsplit('-', 1)[-1]}"
-    return WideColumnTable(spark, table, base, key, {"family1": family})
+    return WideColumnTable(spark, table, base, key, {"family1": family}, buckets=LOOKUP_BUCKETS)
 
 
 def load_first_install_lookup(spark: SparkSession, source_table: str, target: WideColumnTable) -> DataFrame:

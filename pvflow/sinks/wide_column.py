@@ -6,6 +6,12 @@ switch to it (``ALTER TABLE ... SET LOCATION``).  Readers going through the
 catalog therefore see either the old or the new snapshot, never a partial
 one, and the snapshot being read is never overwritten.  Cells in the store's
 byte encoding can be produced from any snapshot.
+
+With ``buckets`` set, snapshots are stored bucketed and sorted by row key.
+A merge then reads the snapshot already partitioned by key, so only the
+load is shuffled, and the merged rows come out partitioned by the same
+buckets, one file per bucket.  The snapshot may grow far beyond any single
+load without making each load pay for shuffling it.
 """
 
 from __future__ import annotations
@@ -31,8 +37,10 @@ class WideColumnTable:
         base_path: str,
         key: str,
         families: Mapping[str, T.StructType],
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
+        self.buckets = buckets
         self.name = name
         self.base_path = base_path.rstrip("/")
         self.key = key
@@ -61,16 +69,36 @@ class WideColumnTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.table(self.name)
 
+    def _clustering(self) -> str:
+        if not self.buckets:
+            return ""
+        return f" CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS"
+
+    def _write(self, df: DataFrame, location: str) -> None:
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if not self.buckets:
+            out.write.parquet(location)
+            return
+        # Bucketed files can only be written through a table; register the new
+        # location under a staging name, then drop that name (the files stay).
+        staging = f"{self.name}_staging_{uuid.uuid4().hex[:8]}"
+        ensure_database(self.spark, staging)
+        (out.write.format("parquet").bucketBy(self.buckets, self.key).sortBy(self.key)
+            .option("path", location).saveAsTable(staging))
+        self.spark.sql(f"DROP TABLE {staging}")
+
     def _publish(self, df: DataFrame) -> str:
         """Write a new snapshot, then switch the catalog entry to it."""
         location = f"{self.base_path}/snapshot-{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(location)
+        self._write(df, location)
         if self.exists():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(self.name)
         else:
             ensure_database(self.spark, self.name)
-            self.spark.sql(f"CREATE TABLE {self.name} ({self._ddl()}) USING parquet LOCATION '{location}'")
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({self._ddl()}) USING parquet{self._clustering()} LOCATION '{location}'"
+            )
         return location
 
     def upsert(self, load: DataFrame) -> DataFrame:
