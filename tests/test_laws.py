@@ -260,3 +260,17 @@ def test_backfill_replaces_only_requested_days(spark):
                     .withColumnRenamed("count", "n").collect()}
         assert per_part == {("2024-01-01", "01"): 2, ("2024-01-02", "01"): 1}
     assert os.path.exists(f"{path}/dt=2024-01-01/hr=01/_SUCCESS")
+
+
+def test_live_counts_with_bounded_dedupe_state_equal_batch(spark):
+    from pvflow.plans import streams
+    from pvflow.plans.traffic import HOURLY_PVUV_SQL
+    from pvflow.streaming import jobs
+    from tests.compare import assert_same
+
+    d = data_dir("odd")
+    base = scratch_path(spark, "horizon")
+    sink = streams.pvuv_sink(spark, streams.embedded_database_url("horizon_" + base[-6:]))
+    jobs.run_hourly_pvuv_upsert(streams._topic_stream(spark, d), sink, base + "/c", mode=PERMISSIVE,
+                                dedupe_horizon="48 hours")
+    assert_same(sink.read(), d, HOURLY_PVUV_SQL)
