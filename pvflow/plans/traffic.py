@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from pvflow.functions.timefmt import day_label, hour_label
 from pvflow.operators.traffic import daily_pvuv as _daily_pvuv
+from pvflow.operators.pairs import co_view_pairs
 from pvflow.operators.traffic import hourly_pvuv, hourly_pvuv_by
 from pvflow.plans import inputs
 from pvflow.plans.topic_sql import EVENTS_CTE
@@ -192,6 +193,24 @@ WHERE rank <= 10
 """
 
 
+def item_co_view_pairs(spark: SparkSession, data_dir: str, min_users: int = 3) -> DataFrame:
+    """Item pairs viewed by the same user in the same hour, shared by at least three users."""
+    ev = _events(spark, data_dir, ("user_id", "item_id", "behavior"))
+    views = ev.where(
+        (normalized_behavior("behavior") == "pv") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    ).select(F.col("user_id").alias("user"), hour_label("ts").alias("hour"), F.col("item_id").alias("item"))
+    return co_view_pairs(views, min_users)
+
+
+ITEM_CO_VIEW_PAIRS_SQL = EVENTS_CTE + """
+, v AS (SELECT DISTINCT user_id, strftime(ts, '%Y-%m-%d %H:00') AS h, item_id FROM nevents
+        WHERE nbehavior = 'pv' AND user_id IS NOT NULL AND item_id IS NOT NULL)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(DISTINCT a.user_id) AS users
+FROM v a JOIN v b ON a.user_id = b.user_id AND a.h = b.h AND a.item_id < b.item_id
+GROUP BY 1, 2 HAVING count(DISTINCT a.user_id) >= 3
+"""
+
+
 def topic_decode(spark: SparkSession, data_dir: str, mode: str = PERMISSIVE) -> DataFrame:
     """Typed behaviour rows of the topic, the record time as event time.
 
