@@ -1,6 +1,6 @@
 """DuckDB statement fragments describing kept behaviour events.
 
-Shared by the reference statements of the topic jobs: each distinct record
+Shared by the expected-result statements of the topic jobs: each distinct record
 once, null and empty payloads skipped, and only complete UTF-8 JSON objects
 decoded.  Hours and days are taken in UTC.
 """

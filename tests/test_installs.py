@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_expected_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), d, sql)
