@@ -26,3 +26,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_empty_or_missing(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return (not fs.exists(p)) or len(fs.listStatus(p)) == 0
+
+
+def write_markers(spark: SparkSession, folders: list[str], name: str = "_SUCCESS", threads: int = 16) -> None:
+    """Create a marker in each folder; the file system is resolved once and
+    the creates are issued concurrently (each is a round trip to the store)."""
+    if not folders:
+        return
+    from concurrent.futures import ThreadPoolExecutor
+
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs_path(spark, folders[0])
+
+    def one(folder: str) -> None:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}"), True).close()
+
+    with ThreadPoolExecutor(max_workers=min(threads, len(folders))) as pool:
+        list(pool.map(one, folders))
