@@ -9,7 +9,6 @@ is of fixed size (24 forecasts, 4 centroids, model coefficients).
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pvflow.functions.timefmt import HOUR_FORMAT, day_label, hour_label
+from pvflow.functions.timefmt import HOUR_FORMAT, day_label
 from pvflow.operators.traffic import hourly_pvuv
 from pvflow.plans import inputs
 from pvflow.session import checkpoint_root

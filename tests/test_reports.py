@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pvflow.plans import approx, topic_audit, users, words
 from tests.compare import assert_same, duck
