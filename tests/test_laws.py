@@ -274,3 +274,23 @@ def test_live_counts_with_bounded_dedupe_state_equal_batch(spark):
     jobs.run_hourly_pvuv_upsert(streams._topic_stream(spark, d), sink, base + "/c", mode=PERMISSIVE,
                                 dedupe_horizon="48 hours")
     assert_same(sink.read(), d, HOURLY_PVUV_SQL)
+
+
+def test_synthetic_stream_matches_table_rows(spark):
+    import time
+
+    from pvflow.sources.synthetic import random_stream
+
+    q = (random_stream(spark, rows_per_second=200, seed=5).writeStream.format("memory").queryName("synthetic_rows")
+         .option("checkpointLocation", scratch_path(spark, "rate")).trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("synthetic_rows").count() < 200:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    streamed = spark.table("synthetic_rows")
+    n = streamed.count()
+    assert n >= 200
+    table = random_rows(spark, int(streamed.agg(F.max("id")).first()[0]) + 1, seed=5)
+    assert streamed.exceptAll(table).count() == 0
