@@ -20,6 +20,7 @@ from pvflow.operators.keyed import from_cells, latest_by_key, merge_families, to
 from pvflow.plans import inputs
 from pvflow.operators.components import bipartite_components
 from pvflow.session import checkpoint_root, scratch_path
+from pvflow.sinks.quarantine import quarantine
 from pvflow.sinks.wide_column import WideColumnTable
 
 TRIPLE = ("user_id", "device_id", "package_name")
@@ -230,9 +231,16 @@ def validation_reason(df: DataFrame) -> F.Column:
 
 
 def install_report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports that cannot give a trustworthy lookup row, with the reason."""
+    """Reports that cannot give a trustworthy lookup row, with the reason.
+
+    They are written to a quarantine table (returned here); the valid
+    reports pass on unchanged to the loads.
+    """
     df = _installs(spark, data_dir)
-    return df.withColumn("reason", validation_reason(df)).where(F.col("reason").isNotNull())
+    base = scratch_path(spark, "install_validation")
+    table = f"tmp.install_quarantine_{base.rsplit('-', 1)[-1]}"
+    quarantine(df.withColumn("reason", validation_reason(df)), table, f"{base}/judged")
+    return spark.table(table)
 
 
 INSTALL_REPORT_VALIDATION_SQL = """

@@ -18,6 +18,8 @@ from pvflow.operators.pairs import co_view_pairs
 from pvflow.operators.traffic import hourly_pvuv, hourly_pvuv_by
 from pvflow.plans import inputs
 from pvflow.plans.topic_sql import EVENTS_CTE
+from pvflow.session import scratch_path
+from pvflow.sources.tables import ensure_database
 from pvflow.sources.topic import (
     PERMISSIVE, behavior_events, decode_records, distinct_records, keep_decoded, malformed_records,
     normalized_behavior,
@@ -229,8 +231,13 @@ SELECT user_id, item_id, category_id, behavior, ts FROM events
 
 
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records whose non-empty payload cannot be decoded."""
-    return malformed_records(inputs.topic(spark, data_dir))
+    """Distinct records whose non-empty payload cannot be decoded, in their own table."""
+    base = scratch_path(spark, "topic_quarantine")
+    table = f"tmp.topic_quarantine_{base.rsplit('-', 1)[-1]}"
+    ensure_database(spark, table)
+    malformed_records(inputs.topic(spark, data_dir)).write.format("parquet").option(
+        "path", f"{base}/table").saveAsTable(table)
+    return spark.table(table)
 
 
 TOPIC_QUARANTINE_SQL = """

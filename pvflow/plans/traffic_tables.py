@@ -20,6 +20,7 @@ from pvflow.plans import inputs
 from pvflow.plans.installs import source_view
 from pvflow.plans.topic_sql import EVENTS_CTE
 from pvflow.session import checkpoint_root, scratch_path
+from pvflow.sinks.quarantine import quarantine
 from pvflow.sinks.wide_column import WideColumnTable
 from pvflow.sources.tables import DEFAULT_DATABASE, create_table, ensure_database, insert_by_position, qualify
 from pvflow.sources.topic import behavior_events
@@ -177,9 +178,15 @@ def validate_traffic(traffic: DataFrame) -> DataFrame:
 
 
 def hourly_traffic_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged hourly_traffic rows with the reason; clean rows are not returned."""
-    checked = validate_traffic(_traffic(spark, data_dir))
-    return checked.where(F.col("reason").isNotNull())
+    """Flagged hourly_traffic rows with the reason, written to a quarantine table.
+
+    The clean rows are what a keyed hourly load would take next; the job
+    returns the quarantine table.
+    """
+    base = scratch_path(spark, "traffic_validation")
+    table = f"tmp.traffic_quarantine_{base.rsplit('-', 1)[-1]}"
+    quarantine(validate_traffic(_traffic(spark, data_dir)), table, f"{base}/judged")
+    return spark.table(table)
 
 
 HOURLY_TRAFFIC_VALIDATION_SQL = """

@@ -294,3 +294,17 @@ def test_synthetic_stream_matches_table_rows(spark):
     assert n >= 200
     table = random_rows(spark, int(streamed.agg(F.max("id")).first()[0]) + 1, seed=5)
     assert streamed.exceptAll(table).count() == 0
+
+
+def test_quarantine_splits_every_row_once(spark):
+    from pvflow.sinks.quarantine import quarantine
+
+    d = data_dir("odd")
+    rows = installs._installs(spark, d)
+    base = scratch_path(spark, "split")
+    table = "tmp.split_" + base[-6:]
+    clean = quarantine(rows.withColumn("reason", installs.validation_reason(rows)), table, base + "/judged")
+    assert clean.columns == rows.columns
+    assert clean.count() + spark.table(table).count() == rows.count()
+    assert clean.exceptAll(rows).count() == 0
+    assert installs.valid_reports(rows).exceptAll(clean).count() == 0
