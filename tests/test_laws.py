@@ -308,3 +308,23 @@ def test_quarantine_splits_every_row_once(spark):
     assert clean.count() + spark.table(table).count() == rows.count()
     assert clean.exceptAll(rows).count() == 0
     assert installs.valid_reports(rows).exceptAll(clean).count() == 0
+
+
+def test_closed_hours_drop_only_records_of_emitted_hours(spark):
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records delivered in two portions.
+    first = [rec(b'{"user_id": "a"}', H(10, 5), 0), rec(b'{"user_id": "b"}', H(11, 10), 1),
+             rec(b'{"user_id": "c"}', H(12, 0), 2)]
+    late = [rec(b'{"user_id": "d"}', H(10, 30), 3),   # hour 10 already closed: dropped
+            rec(b'{"user_id": "e"}', H(11, 40), 4),   # before the watermark, but hour 11 is open: kept
+            rec(b'{"user_id": "f"}', H(13, 30), 5)]
+    folder = tempfile.mkdtemp(prefix="pvflow-feed-") + "/feed"
+    base = scratch_path(spark, "closed")
+    table = "tmp.closed_" + base[-6:]
+    for part in (first, late):
+        topic_rows(spark, part).write.mode("append").parquet(folder)
+        jobs.run_closed_hours(read_topic_stream(spark, folder), table, base + "/c", delay="1 minute")
+    got = {r.dt: (r.pv, r.uv) for r in spark.table(table).collect()}
+    assert got == {"2024-01-01 10:00": (1, 1), "2024-01-01 11:00": (2, 2), "2024-01-01 12:00": (1, 1)}
