@@ -28,6 +28,18 @@ def hourly_uv_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
+def merge_uv_sketches(*parts: DataFrame) -> DataFrame:
+    """Union hourly (dt, pv, uv_sketch) results of separate parts of the input.
+
+    PV adds up; the sketches are unioned, so no row is read again.  Parts
+    must not share records (PV would count a shared record twice; UV would not).
+    """
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return df.groupBy("dt").agg(F.sum("pv").cast("long").alias("pv"), F.hll_union_agg("uv_sketch").alias("uv_sketch"))
+
+
 def approx_hourly_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page views with approximate unique visitors."""
     sketches = hourly_uv_sketches(behavior_events(inputs.topic(spark, data_dir), fields=("user_id",)))

@@ -94,3 +94,21 @@ def test_sample_is_reproducible_and_sized(spark):
     n = rec.select("topic", "partition", "offset").distinct().count()
     assert abs(len(ia) - 0.1 * n) <= 0.05 * 0.1 * n
     assert len(set(ia)) == len(ia)
+
+
+def test_uv_sketches_of_parts_merge_to_the_whole(spark):
+    from pyspark.sql import functions as F
+
+    from pvflow.plans import inputs
+    from pvflow.sources.topic import behavior_events
+
+    d = data_dir("sf0.01")
+    ev = behavior_events(inputs.topic(spark, d), fields=("user_id",))
+    half = F.col("partition") % 2 == 0
+    merged = approx.merge_uv_sketches(approx.hourly_uv_sketches(ev.where(half)), approx.hourly_uv_sketches(ev.where(~half)))
+    whole = approx.hourly_uv_sketches(ev)
+    def est(df):
+        cols = df.select("dt", "pv", F.hll_sketch_estimate("uv_sketch").alias("e"))
+        return sorted((r.dt, r.pv, r.e) for r in cols.collect())
+
+    assert est(merged) == est(whole)
