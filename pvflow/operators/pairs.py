@@ -27,7 +27,8 @@ def co_view_pairs(views: DataFrame, min_users: int = 3, max_set: int = 64) -> Da
     """(item_a, item_b, users) from (user, hour, item) views, item_a < item_b."""
     v = views.select("user", "hour", "item").distinct()
     sizes = v.groupBy("user", "hour").agg(F.count(F.lit(1)).alias("k"))
-    tagged = v.join(sizes, ["user", "hour"])
+    # Used by every branch below: materialise once instead of re-deriving the views.
+    tagged = v.join(sizes, ["user", "hour"]).checkpoint(eager=True)
     small = tagged.where(F.col("k") <= max_set).select("user", "hour", "item")
     large = tagged.where(F.col("k") > max_set).select("user", "hour", "item")
 
