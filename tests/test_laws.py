@@ -328,3 +328,11 @@ def test_closed_hours_drop_only_records_of_emitted_hours(spark):
         jobs.run_closed_hours(read_topic_stream(spark, folder), table, base + "/c", delay="1 minute")
     got = {r.dt: (r.pv, r.uv) for r in spark.table(table).collect()}
     assert got == {"2024-01-01 10:00": (1, 1), "2024-01-01 11:00": (2, 2), "2024-01-01 12:00": (1, 1)}
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from pvflow.__main__ import find_job
+
+    assert find_job("daily_pvuv").__name__ == "daily_pvuv"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
