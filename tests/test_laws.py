@@ -336,3 +336,39 @@ def test_command_line_runs_a_job(spark, capsys):
     assert find_job("daily_pvuv").__name__ == "daily_pvuv"
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_live_sessions_equal_exact_sessions_once_closed(spark):
+    from pvflow.operators.sessions import sessionize
+    from pvflow.plans import inputs, streams
+    from pvflow.streaming import jobs, pvuv
+    from pvflow.streaming.events import stream_events
+
+    d = data_dir("odd")
+    base = scratch_path(spark, "live_sessions")
+    table = "tmp.live_sessions_" + base[-6:]
+    events = stream_events(streams._topic_stream(spark, d), fields=("user_id",), watermark="0 seconds")
+    jobs.run_append_report(pvuv.sessions(events), table, streams.SESSION_SCHEMA, base + "/c")
+    live = spark.table(table)
+    exact = sessionize(behavior_events(inputs.topic(spark, d), fields=("user_id",)).where(F.col("user_id").isNotNull()))
+    latest = behavior_events(inputs.topic(spark, d), fields=("user_id",)).agg(F.max("ts")).first()[0]
+    closed = exact.where(F.col("session_end") <= F.lit(latest))
+    assert live.count() > 0
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_continuous_landing_commits_due_hours(spark):
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records over four hours; the latest is 03:10, so with a one-hour delay only 03:00 is not due.
+    rows = [rec(b'{"user_id": "1"}', H(h, 10), h) for h in range(4)]
+    feed = _feed(spark, rows)
+    base = scratch_path(spark, "continuous")
+    table, path = "tmp.continuous_" + base[-6:], base + "/table"
+    jobs.run_landing_with_commit(read_topic_stream(spark, feed), table, path, base + "/c", base + "/commits",
+                                 delay_seconds=3600, interval_seconds=2, lookback_days=100000, stop_after=6)
+    got = sorted(map(tuple, jobs.committed_partitions(spark, path, base + "/commits").collect()))
+    assert got == [("2024-01-01", "00", 1), ("2024-01-01", "01", 1), ("2024-01-01", "02", 1)]
+    assert os.path.exists(f"{path}/dt=2024-01-01/hr=00/_SUCCESS")
+    assert not os.path.exists(f"{path}/dt=2024-01-01/hr=03/_SUCCESS")
