@@ -372,3 +372,29 @@ def test_continuous_landing_commits_due_hours(spark):
     assert got == [("2024-01-01", "00", 1), ("2024-01-01", "01", 1), ("2024-01-01", "02", 1)]
     assert os.path.exists(f"{path}/dt=2024-01-01/hr=00/_SUCCESS")
     assert not os.path.exists(f"{path}/dt=2024-01-01/hr=03/_SUCCESS")
+
+
+def test_unique_visitor_laws(spark):
+    from pvflow.plans import traffic
+
+    d = data_dir("odd")
+    hourly = traffic.hourly_pvuv_batch(spark, d)
+    assert hourly.where(F.col("uv") > F.col("pv")).count() == 0
+    days = {r.day: r.uv for r in traffic.daily_pvuv(spark, d).collect()}
+    per_day = hourly.groupBy(F.substring("dt", 1, 10).alias("day")).agg(F.sum("uv").alias("s"), F.max("uv").alias("m"))
+    for r in per_day.collect():
+        assert r.m <= days[r.day] <= r.s
+
+
+def test_keyed_snapshot_replay_is_harmless(spark):
+    from pvflow.sinks.snapshot import KeyedSnapshotTable
+
+    base = scratch_path(spark, "replay")
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+    sink = KeyedSnapshotTable(spark, "tmp.replay_" + base[-6:], base, ["word"], schema)
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    b1 = spark.createDataFrame([("a", 5)], schema)
+    sink(b0, 0)
+    sink(b1, 1)
+    sink(b1, 1)
+    assert sorted(map(tuple, sink.read().collect())) == [("a", 5), ("b", 2)]
