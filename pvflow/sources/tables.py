@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pvflow.session import checkpoint_root
+
 DEFAULT_DATABASE = "tmp"
 
 
@@ -19,11 +21,18 @@ def qualify(name: str, database: str = DEFAULT_DATABASE) -> str:
 
 
 def ensure_database(spark: SparkSession, table_name: str, location: str | None = None) -> None:
+    """Create the database of ``db.table`` if missing.
+
+    A new database is placed under the shared checkpoint root unless a
+    location is given, so managed tables never land in a machine-local
+    default warehouse.
+    """
     if "." in table_name:
         db = table_name.split(".")[-2]
         if not spark.catalog.databaseExists(db):
-            loc = f" LOCATION '{location}'" if location else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{loc}")
+            if location is None:
+                location = f"{checkpoint_root(spark).rstrip('/')}/{db}.db"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
