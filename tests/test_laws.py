@@ -398,3 +398,13 @@ def test_keyed_snapshot_replay_is_harmless(spark):
     sink(b1, 1)
     sink(b1, 1)
     assert sorted(map(tuple, sink.read().collect())) == [("a", 5), ("b", 2)]
+
+
+def test_mysql_upsert_statement(spark):
+    from pvflow.sinks.jdbc import JdbcUpsert
+
+    sink = JdbcUpsert(spark, "jdbc:mysql://db.example/app", "pvuv_sink", ["dt"],
+                      {"dt": "VARCHAR(32)", "pv": "BIGINT", "uv": "BIGINT"})
+    sql = sink._merge_sql()
+    assert sql.startswith("INSERT INTO pvuv_sink (`dt`, `pv`, `uv`) SELECT `dt`, `pv`, `uv` FROM pvuv_sink_stage_")
+    assert sql.endswith("ON DUPLICATE KEY UPDATE `pv` = VALUES(`pv`), `uv` = VALUES(`uv`)")
