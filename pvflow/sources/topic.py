@@ -161,10 +161,13 @@ def payload_code(value: Column | str, parsed: Column) -> Column:
     """State code of a payload and its parse (see ``STATE_NAMES``)."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
+    # The parser stops after the first complete value, so text after the
+    # object is caught by requiring the payload to end with its closing brace.
     malformed = (
         ~F.is_valid_utf8(v)
         | parsed.getField(_CORRUPT).isNotNull()
         | ~text.rlike(r"^\s*\{")
+        | ~text.rlike(r"\}\s*$")
     )
     return (
         F.when(v.isNull(), F.lit(NULL_VALUE))

@@ -408,3 +408,17 @@ def test_mysql_upsert_statement(spark):
     sql = sink._merge_sql()
     assert sql.startswith("INSERT INTO pvuv_sink (`dt`, `pv`, `uv`) SELECT `dt`, `pv`, `uv` FROM pvuv_sink_stage_")
     assert sql.endswith("ON DUPLICATE KEY UPDATE `pv` = VALUES(`pv`), `uv` = VALUES(`uv`)")
+
+
+def test_payload_validity_edge_cases(spark):
+    # Made-up payloads: valid objects, trailing text, arrays, scalars, bad UTF-8.
+    cases = {
+        b'{"user_id": "1"}': True, b' \n{"user_id": 1}\n ': True, b'{}': True,
+        b'{"user_id": "x", "user_id": "y"}': True,
+        b'{"a": 1} x': False, b'[{"user_id": "1"}]': False, b'"s"': False, b'123': False, b'null': False,
+        b'{"a": 1,}': False, b'{"user_id": }': False, b'\xff\xfe{"a": 1}': False, b'{"u": "\xff"}': False,
+        b' ': False,
+    }
+    rows = [rec(v, H(1), i) for i, v in enumerate(cases)]
+    kept = {r.offset for r in behavior_events(topic_rows(spark, rows), fields=("user_id",)).collect()}
+    assert kept == {i for i, ok in enumerate(cases.values()) if ok}
