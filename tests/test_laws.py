@@ -422,3 +422,25 @@ def test_payload_validity_edge_cases(spark):
     rows = [rec(v, H(1), i) for i, v in enumerate(cases)]
     kept = {r.offset for r in behavior_events(topic_rows(spark, rows), fields=("user_id",)).collect()}
     assert kept == {i for i, ok in enumerate(cases.values()) if ok}
+
+
+def test_expiring_counts_drop_and_report_late_events(spark):
+    from pvflow.plans import streams
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records: the second portion brings one event for an hour long closed.
+    first = [rec(b'{"user_id": "a"}', H(1, 10), 0), rec(b'{"user_id": "b"}', H(6, 0), 1)]
+    late = [rec(b'{"user_id": "c"}', H(1, 20), 2), rec(b'{"user_id": "d"}', H(5, 30), 3)]
+    folder = tempfile.mkdtemp(prefix="pvflow-feed-") + "/feed"
+    base = scratch_path(spark, "expiry")
+    sink = streams.pvuv_sink(spark, streams.embedded_database_url("expiry_" + base[-6:]))
+    sink.ensure_table()
+    dropped = 0
+    for part in (first, late):
+        topic_rows(spark, part).write.mode("append").parquet(folder)
+        q = jobs.run_expiring_hourly_pvuv(read_topic_stream(spark, folder), sink, base + "/c", delay="2 hours")
+        dropped += jobs.late_drops(q)
+    got = {r.dt: (r.pv, r.uv) for r in sink.read().collect()}
+    assert got == {"2024-01-01 01:00": (1, 1), "2024-01-01 05:00": (1, 1), "2024-01-01 06:00": (1, 1)}
+    assert dropped == 1
