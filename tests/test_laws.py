@@ -444,3 +444,24 @@ def test_expiring_counts_drop_and_report_late_events(spark):
     got = {r.dt: (r.pv, r.uv) for r in sink.read().collect()}
     assert got == {"2024-01-01 01:00": (1, 1), "2024-01-01 05:00": (1, 1), "2024-01-01 06:00": (1, 1)}
     assert dropped == 1
+
+
+def test_landed_table_ignores_files_of_failed_attempts(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from pvflow.sources.tables import table_location
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    feed = _feed(spark, [rec(b'{"user_id": "1"}', H(1), 0), rec(b'{"user_id": "2"}', H(2), 1)])
+    base = scratch_path(spark, "stray")
+    table = "tmp.stray_" + base[-6:]
+    jobs.land_topic(read_topic_stream(spark, feed), table, base + "/c", mode=PERMISSIVE)
+    assert spark.table(table).count() == 2
+    # A made-up leftover file, as a failed write attempt would leave behind.
+    location = table_location(spark, table).removeprefix("file:")
+    stray = pa.table({"dt": ["2024-01-01 09:00"], "pv": [100], "uv": [200]})
+    pq.write_table(stray, os.path.join(location, "part-99999-stray.snappy.parquet"))
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 2
