@@ -217,6 +217,27 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return bipartite_components(df.where(linked).select("user_id", "device_id"))
 
 
+DEVICE_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT user_id AS u, device_id AS d FROM install_log
+  WHERE user_id IS NOT NULL AND user_id <> '' AND device_id IS NOT NULL AND device_id <> ''
+), uu AS (
+  SELECT DISTINCT a.u AS u, b.u AS v FROM links a JOIN links b ON a.d = b.d
+), reach(u, v) AS (
+  SELECT u, v FROM uu
+  UNION
+  SELECT r.u, uu.v FROM reach r JOIN uu ON r.v = uu.u
+), user_label AS (
+  SELECT u, min(v) AS label FROM reach GROUP BY u
+), nodes AS (
+  SELECT 'user' AS kind, u AS id, label FROM user_label
+  UNION ALL
+  SELECT 'device', l.d, min(ul.label) FROM links l JOIN user_label ul ON l.u = ul.u GROUP BY l.d
+)
+SELECT kind, id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM nodes
+"""
+
+
 # ---------------------------------------------------------------- validation
 
 def validation_reason(df: DataFrame) -> F.Column:

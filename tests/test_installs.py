@@ -21,6 +21,7 @@ CASES = [
     (installs.lookup_merge_load, installs.LOOKUP_MERGE_LOAD_SQL),
     (installs.lookup_load_diff, installs.LOOKUP_LOAD_DIFF_SQL),
     (installs.install_lookup_daily_refresh, installs.INSTALL_LOOKUP_DAILY_REFRESH_SQL),
+    (installs.device_identity_groups, installs.DEVICE_IDENTITY_GROUPS_SQL),
 ]
 
 
