@@ -521,15 +521,17 @@ def refresh_install_lookup(
 
     Invalid reports are written with their reason to ``quarantine_path``.
     The merged snapshot is published through the catalog only once complete,
-    and its cells are written to ``cells_path``.
+    and its cells are written to ``cells_path``.  Both paths must be new: the
+    job never replaces files it did not write in this run.
     """
     reason = validation_reason(installs)
-    installs.withColumn("reason", reason).where(reason.isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    rejects = installs.withColumn("reason", reason).where(reason.isNotNull())
+    rejects.write.mode("errorifexists").parquet(quarantine_path)
     load = audit_load(valid_reports(installs), key_name="row_key")
     stored = read_lookup_cells(stored_cells)
     merged = merge_families(stored, load, "row_key", {"family1": AUDIT_FAMILY})
     snapshot = target.replace(merged)
-    target.cells().write.mode("overwrite").parquet(cells_path)
+    target.cells().write.mode("errorifexists").parquet(cells_path)
     return snapshot
 
 
