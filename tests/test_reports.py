@@ -94,6 +94,17 @@ def test_sample_is_reproducible_and_sized(spark):
     n = rec.select("topic", "partition", "offset").distinct().count()
     assert abs(len(ia) - 0.1 * n) <= 0.05 * 0.1 * n
     assert len(set(ia)) == len(ia)
+    from pyspark.sql import functions as F
+
+    whole = rec.dropDuplicates(["topic", "partition", "offset"])
+    def share(df):
+        total = df.count()
+        counts = df.groupBy("key").agg(F.count(F.lit(1)).alias("c")).collect()
+        return {(bytes(r.key) if r.key is not None else None): r.c / total for r in counts}
+
+    sw, sa = share(whole), share(a)
+    for k, s in sw.items():
+        assert abs(sa.get(k, 0.0) - s) <= 0.01
 
 
 def test_uv_sketches_of_parts_merge_to_the_whole(spark):
