@@ -39,9 +39,8 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
-    """Make sure the default database exists, placed under the shared root."""
-    if not spark.catalog.databaseExists(database):
-        ensure_database(spark, f"{database}.x", location=f"{checkpoint_root(spark).rstrip('/')}/{database}.db")
+    """Make sure the default database exists (placed under the shared root)."""
+    ensure_database(spark, f"{database}.x")
     return database
 
 
@@ -62,9 +61,10 @@ def reload_table(
 
 
 def traffic_table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """hourly_traffic copied by position into tmp.hourly_traffic_copy after a reset."""
+    """hourly_traffic copied by position into a new tmp.hourly_traffic_copy_<run> after a reset."""
     source = source_view(spark, data_dir, inputs.HOURLY_TRAFFIC)
-    return reload_table(spark, source, "hourly_traffic_copy", reset=True)
+    run = scratch_path(spark, "traffic_reload").rsplit("-", 1)[-1]
+    return reload_table(spark, source, f"hourly_traffic_copy_{run}", reset=True)
 
 
 TRAFFIC_TABLE_RELOAD_SQL = "SELECT dt, pv, uv FROM hourly_traffic"

@@ -8,6 +8,8 @@ dropped only on an explicit reset, and filled by position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,15 +25,15 @@ def qualify(name: str, database: str = DEFAULT_DATABASE) -> str:
 def ensure_database(spark: SparkSession, table_name: str, location: str | None = None) -> None:
     """Create the database of ``db.table`` if missing.
 
-    A new database is placed under the shared checkpoint root unless a
-    location is given, so managed tables never land in a machine-local
-    default warehouse.
+    A new database is placed in a new folder under the shared checkpoint root
+    unless a location is given, so managed tables never land in a
+    machine-local default warehouse nor meet folders of earlier sessions.
     """
     if "." in table_name:
         db = table_name.split(".")[-2]
         if not spark.catalog.databaseExists(db):
             if location is None:
-                location = f"{checkpoint_root(spark).rstrip('/')}/{db}.db"
+                location = f"{checkpoint_root(spark).rstrip('/')}/{db}-{uuid.uuid4().hex[:12]}.db"
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
