@@ -7,17 +7,23 @@ operators return, so that results can be compared between runs and systems.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm.common import count_words, table
+from pvflow.llm.common import count_words, materialize, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
 from pvflow.llm.sharding import assign_shards, jump_shard, number_slots
+from pvflow.llm.simhash import edit_tails, fingerprints, likeness, near_counts
 
 SHARDS = 40
 
 
+def as_hex(value: str) -> Column:
+    """A long as 16 lower-case hex digits."""
+    return F.lpad(F.lower(F.hex(value)), 16, "0")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and its shard if there were one more."""
     docs = table(spark, data_dir, "documents").select(
@@ -40,3 +46,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = mark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                          F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited form of it, and how near they are.
+
+    ``n_near`` counts the documents within three bits, itself included, for
+    every hundredth id; it is null for the others.
+    """
+    docs = table(spark, data_dir, "documents")
+    keys = ["doc_id", "next_id", "n_chars", "text_hash", "edited_sha256", "edit"]
+    texts = edit_tails(docs).select(
+        "doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("text_hash"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.posexplode(F.array("text", "edited")).alias("edit", "body"))
+    prints = materialize(fingerprints(texts, "body", keys), "fingerprints")
+    both = prints.where("edit = 0").withColumnRenamed("fingerprint", "own").drop("edit").join(
+        prints.where("edit = 1").select("text_hash", "edited_sha256", F.col("fingerprint").alias("edited")).distinct(),
+        ["text_hash", "edited_sha256"])
+    following = prints.where("edit = 0").groupBy(F.col("doc_id").alias("id")).agg(F.min("fingerprint").alias("following"))
+    both = both.join(following, both["next_id"].eqNullSafe(following["id"]))
+    own = both.select("doc_id", F.col("own").alias("fingerprint"))
+    near = near_counts(own, own.where(F.col("doc_id") % 100 == 0)).withColumnRenamed("fingerprint", "own")
+    # One result row for every input row, repeated ones included.
+    rows = docs.groupBy(F.col("doc_id").alias("__id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("__hash")).agg(
+        F.count(F.lit(1)).cast("int").alias("__rows"))
+    both = both.join(near, "own", "left").join(
+        rows, both["doc_id"].eqNullSafe(rows["__id"]) & (both["text_hash"] == rows["__hash"]))
+    return both.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__rows")))).select(
+        "doc_id", "n_chars", "edited_sha256", as_hex("own").alias("fingerprint"),
+        as_hex("edited").alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"),
+        F.when(F.col("doc_id") % 100 == 0, F.col("n_near")).alias("n_near"))
