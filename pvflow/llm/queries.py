@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvflow.llm import language
 from pvflow.llm.common import count_words, materialize, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
@@ -78,3 +79,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         as_hex("edited").alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),
         F.when(F.col("doc_id") % 100 == 0, F.col("n_near")).alias("n_near"))
+
+
+def held_out() -> Column:
+    """True for the quarter of documents that no language model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; three quarters of them may serve as training data."""
+    docs = table(spark, data_dir, "documents")
+    model = language.fit(docs.where(~F.coalesce(held_out(), F.lit(False))).select("text", "lang"))
+    return language.identify(docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text"),
+                             model).select("doc_id", "held_out", "lang_pred", "score")
