@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm import language
-from pvflow.llm.common import count_words, materialize, table
+from pvflow.llm import html_extract, language, warc
+from pvflow.llm.common import count_words, materialize, shared_path, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
 from pvflow.llm.sharding import assign_shards, jump_shard, number_slots
@@ -92,3 +92,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~F.coalesce(held_out(), F.lit(False))).select("text", "lang"))
     return language.identify(docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text"),
                              model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_extract.extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and read the archives back.
+
+    Stored payloads are decoded and digested anew; for revisits, the headers
+    are enough.
+    """
+    path = shared_path(spark, "archives")
+    warc.archive_pages(table(spark, data_dir, "pages"), path, "2024-03-18T00:00:00Z")
+    # Each read has a source of its own: Spark keeps the pushed predicates with the source.
+    stored = spark.read.format("warc").load(path).where("record_type = 'response'").select(
+        "record_id", F.octet_length(F.coalesce("payload", F.lit(b""))).cast("long").alias("payload_bytes"),
+        F.sha1(F.coalesce("payload", F.lit(b""))).alias("payload_digest"), "record_type", "refers_to")
+    again = spark.read.format("warc").load(path).where("record_type = 'revisit'").select(
+        "record_id", F.col("payload_length").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", "refers_to")
+
+    def page_id(urn: str) -> Column:
+        return F.nullif(F.regexp_extract(urn, r"^<urn:page:(-?\d*)>$", 1), F.lit("")).cast("long")
+
+    return stored.unionByName(again).select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                                            "record_type", page_id("refers_to").alias("refers_to"))
