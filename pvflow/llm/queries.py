@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm import html_extract, language, warc
+from pvflow.llm import html_extract, jaccard_join, language, warc
 from pvflow.llm.common import count_words, materialize, shared_path, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
@@ -122,3 +122,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return stored.unionByName(again).select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                                             "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word runs."""
+    return jaccard_join.group_documents(table(spark, data_dir, "documents"))
