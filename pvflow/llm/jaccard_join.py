@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from pvflow.llm.common import materialize, require
 from pvflow.llm.components import components
+from pvflow.llm.rolling import RangeHash, mix
 
 RUN = 5
 #: Share of a set's size that the first, coarse prefix is longer than needed, and that nodes must then share.
@@ -39,25 +40,6 @@ FREQUENT = 50
 #: Tokens that one task sorts at a time.
 GROUP_TOKENS = 2_000_000
 _STEP = 200_000
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BYTES = np.random.default_rng(11).integers(0, 2 ** 64, 256, dtype=np.uint64)
-_POWERS: dict[str, np.ndarray] = {}
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of an odd base and of its inverse, modulo 2**64."""
-    if len(_POWERS.get("up", ())) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2 ** 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS["up"], _POWERS["down"]
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
 
 
 def token_set(text: str | None) -> np.ndarray:
@@ -74,10 +56,7 @@ def token_set(text: str | None) -> np.ndarray:
         data = np.frombuffer(b" ".join(part), dtype=np.uint8)
         ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1) - 1
         starts = np.concatenate([[0], ends[:-1] + 1])
-        up, down = _powers(len(data) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * up[:len(data)], dtype=np.uint64)])
-        first, last = starts[:len(part) - run + 1], ends[run - 1:]
-        found.append(_mix((sums[last] - sums[first]) * down[first]))
+        found.append(RangeHash(data).ranges(starts[:len(part) - run + 1], ends[run - 1:]))
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
@@ -92,7 +71,7 @@ def _needed(n: int, threshold: float) -> int:
 
 
 def _packed(nodes: list[int], sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Tokens and their nodes, one row per bucket of the token's hash; 40 bits of each token are kept."""
+    """Tokens and their nodes, one row per bucket of the token's hash."""
     sizes = [len(s) for s in sets]
     tokens = np.concatenate(sets) if sets else np.empty(0, np.uint64)
     owner = np.repeat(np.array(nodes, dtype=np.int64), sizes)
@@ -220,11 +199,11 @@ def index_entries(n: int, tokens: np.ndarray, count: np.ndarray, threshold: floa
     order = np.lexsort((tokens, count))
     tokens, rare = tokens[order], int((count <= FREQUENT).sum())
     if needed <= rare:
-        return _mix(tokens[:needed]).view(np.int64)
-    found = [_mix(tokens[:rare])]
+        return mix(tokens[:needed]).view(np.int64)
+    found = [mix(tokens[:rare])]
     for level in {_needed(n, threshold).bit_length(), n.bit_length()}:
         if level < 5:  # small sets: every token by itself
-            found.append(_mix(tokens[rare:needed]))
+            found.append(mix(tokens[rare:needed]))
             continue
         classes: dict[int, list[int]] = {}
         left = needed - rare
@@ -235,7 +214,7 @@ def index_entries(n: int, tokens: np.ndarray, count: np.ndarray, threshold: floa
             if not left:
                 break
         pairs = np.array([p for own in classes.values() for p in combinations(sorted(own), 2)], np.uint64).reshape(-1, 2)
-        found.append(_mix(_mix(pairs[:, 0]) * np.uint64(3) + pairs[:, 1] + np.uint64(level)))
+        found.append(mix(mix(pairs[:, 0]) * np.uint64(3) + pairs[:, 1] + np.uint64(level)))
     return np.unique(np.concatenate(found)).view(np.int64)
 
 

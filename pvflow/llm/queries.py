@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm import html_extract, jaccard_join, language, warc
+from pvflow.llm import html_extract, jaccard_join, language, repeats, warc
 from pvflow.llm.common import count_words, materialize, shared_path, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
@@ -127,3 +127,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word runs."""
     return jaccard_join.group_documents(table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
