@@ -9,15 +9,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pvflow.llm import language
 from pvflow.llm.common import materialize, table
 from pvflow.llm.decontamination import drop_leaks
+from pvflow.llm.jaccard_join import keep_one_per_group
 from pvflow.llm.mixing import mix_sources
 from pvflow.llm.sharding import assign_shards
 
 SHARDS = 40
 
 
+def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with letters, whose language can be told; those without go."""
+    model = language.fit(docs.select("text", "lang"))
+    whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return language.identify(whole, model).where(F.col("lang_pred") != language.UNKNOWN).select("document.*")
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-equal ones."""
+    return keep_one_per_group(docs)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten consecutive words with a benchmark item."""
     return drop_leaks(docs, table(spark, sf_dir, "benchmark"))
@@ -34,6 +49,8 @@ def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language identification", in_known_language),
+    ("near duplicates", without_copies),
     ("benchmark decontamination", without_benchmark),
     ("mixing", mixed),
     ("sharding", sharded),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm import html_extract, jaccard_join, language, repeats, warc
+from pvflow.llm import html_extract, jaccard_join, language, line_dedup, repeats, warc
 from pvflow.llm.common import count_words, materialize, shared_path, table
 from pvflow.llm.decontamination import mark_leaks
 from pvflow.llm.mixing import take_budgets
@@ -133,3 +133,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier."""
     found = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document equal or nearly equal an earlier line, and what remains."""
+    found = line_dedup.dedup_lines(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_repeated", "n_near", F.char_length("kept").cast("long").alias("n_kept_chars"),
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
