@@ -39,6 +39,8 @@ SLACK = 0.15
 FREQUENT = 50
 #: Tokens that one task sorts at a time.
 GROUP_TOKENS = 2_000_000
+#: Rounds in which outsiders try single members of a group before all pairs are compared.
+MOST_TURNS = 2
 _STEP = 200_000
 
 
@@ -134,12 +136,17 @@ def _possible(docs: DataFrame, members: DataFrame, threshold: float) -> DataFram
 
     def counts(group: pa.Table) -> pa.Table:
         nodes, _, _ = _shared(group)
-        nodes, n = np.unique(nodes, return_counts=True)
+        part = nodes % buckets
+        parts = np.unique(part)
+        return pa.table({"part": parts, "nodes": pa.array([nodes[part == p].tobytes() for p in parts], pa.binary())})
+
+    def sums(group: pa.Table) -> pa.Table:
+        nodes, n = np.unique(np.frombuffer(b"".join(group["nodes"].to_pylist()), np.int64), return_counts=True)
         return pa.table({"node": nodes, "shared": n.astype(np.int64)})
 
     packed = docs.select("text").mapInArrow(first_tokens, "bucket long, tokens binary, nodes binary")
-    shared = packed.groupBy("bucket").applyInArrow(counts, "node long, shared long").groupBy("node").agg(
-        F.sum("shared").alias("shared"))
+    shared = packed.groupBy("bucket").applyInArrow(counts, "part long, nodes binary").groupBy("part").applyInArrow(
+        sums, "node long, shared long")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
     # The partner may be smaller and share only as much as its own prefix promises.
     least = F.floor(F.ceil(F.col("n") * threshold - 1e-9) * SLACK) + 1
@@ -239,6 +246,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return d.select("a", "b", "a_tokens", "b_tokens").mapInArrow(compare, "a long, b long")
 
 
+def _mixed_entries(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """(entry, node, label, main): entries whose nodes have different labels, with the commonest of these."""
+    placed = index.join(labels, "node", "left").select("entry", "node", F.coalesce("label", "node").alias("label"))
+    sizes = placed.groupBy("entry", "label").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("entry").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
+                                         F.count(F.lit(1)).alias("groups")).where("groups > 1").select("entry", "main")
+    return materialize(placed.join(largest, "entry"), "mixed-entries")
+
+
 def group_documents(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -273,13 +289,21 @@ def group_documents(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     links = materialize(_linked(stars.select("a", "b"), sets, threshold), "star-links")
     labels = components(links)
 
-    # Entries whose nodes are still in different groups: all pairs across groups, without those inside
-    # the entry's largest group.
-    placed = index.join(labels, "node", "left").select("entry", "node", F.coalesce("label", "node").alias("label"))
-    sizes = placed.groupBy("entry", "label").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("entry").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
-                                         F.count(F.lit(1)).alias("groups")).where("groups > 1").select("entry", "main")
-    mixed = materialize(placed.join(largest, "entry"), "mixed-entries")
+    # Entries whose nodes are still in different groups: their outsiders try one member of the entry's
+    # largest group after another, as long as that keeps joining groups.
+    for turn in range(MOST_TURNS):
+        mixed = _mixed_entries(index, labels)
+        centre = mixed.where("label = main").groupBy("entry").agg(F.max_by("node", F.xxhash64("node", F.lit(turn))).alias("other"))
+        tries = mixed.where("label != main").join(centre, "entry").select(
+            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        more = materialize(_linked(tries, sets, threshold), "more-links")
+        if more.isEmpty():
+            break
+        links = materialize(links.unionByName(more), "all-links")
+        labels = components(links)
+
+    # All pairs across the groups that are left, without those inside the entry's largest group.
+    mixed = _mixed_entries(index, labels)
     other = mixed.select("entry", F.col("node").alias("other"), F.col("label").alias("other_label"), "main")
     rest = mixed.where("label != main").select("entry", "node", "label").join(other, "entry").where(
         (F.col("label") != F.col("other_label")) & ((F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other"))))
