@@ -148,7 +148,8 @@ def parse_payload(value: Column | str = "value", fields: Sequence[str] = PAYLOAD
     return F.from_json(
         v.cast("string"),
         _payload_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
@@ -161,13 +162,14 @@ def payload_code(value: Column | str, parsed: Column) -> Column:
     """State code of a payload and its parse (see ``STATE_NAMES``)."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    # The parser stops after the first complete value, so text after the
-    # object is caught by requiring the payload to end with its closing brace.
+    # The parser stops after the first complete value.  Inside brackets, a
+    # payload with anything after its object is no array of one value.
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     malformed = (
         ~F.is_valid_utf8(v)
         | parsed.getField(_CORRUPT).isNotNull()
         | ~text.rlike(r"^\s*\{")
-        | ~text.rlike(r"\}\s*$")
+        | F.coalesce(values != 1, F.lit(True))
     )
     return (
         F.when(v.isNull(), F.lit(NULL_VALUE))

@@ -367,7 +367,7 @@ def test_continuous_landing_commits_due_hours(spark):
     base = scratch_path(spark, "continuous")
     table, path = "tmp.continuous_" + base[-6:], base + "/table"
     jobs.run_landing_with_commit(read_topic_stream(spark, feed), table, path, base + "/c", base + "/commits",
-                                 delay_seconds=3600, interval_seconds=2, lookback_days=100000, stop_after=6)
+                                 delay_seconds=3600, interval_seconds=2, stop_after=6)
     got = sorted(map(tuple, jobs.committed_partitions(spark, path, base + "/commits").collect()))
     assert got == [("2024-01-01", "00", 1), ("2024-01-01", "01", 1), ("2024-01-01", "02", 1)]
     assert os.path.exists(f"{path}/dt=2024-01-01/hr=00/_SUCCESS")
@@ -465,3 +465,17 @@ def test_landed_table_ignores_files_of_failed_attempts(spark):
     pq.write_table(stray, os.path.join(location, "part-99999-stray.snappy.parquet"))
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == 2
+
+
+def test_only_one_complete_json_object_is_valid(spark):
+    """Made-up payloads: each bad one parses in part."""
+    from pyspark.sql import functions as F
+
+    from pvflow.sources.topic import MALFORMED, OK, parse_payload, payload_code
+
+    good = ['{"user_id":"1"}', ' {"user_id": 1, "ext": [{"a": 1}, {"b": "} {"}]} ', "{}"]
+    bad = ["{'user_id': 'a'}", '{"user_id": NaN}', '{"user_id":"1"}{"user_id":"2"}', '{"user_id":"1"} junk}',
+           '{"user_id":"1"},{"user_id":"2"}', '{"user_id":"1"},"x":{}}', '[{"user_id":"1"}]', "{bad"]
+    df = spark.createDataFrame([(v.encode(),) for v in good + bad], "value binary")
+    codes = [r[0] for r in df.select(payload_code("value", parse_payload("value"))).collect()]
+    assert codes == [OK] * len(good) + [MALFORMED] * len(bad)
