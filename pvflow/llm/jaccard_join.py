@@ -12,7 +12,8 @@ is exact.  It works on hashes of the tokens, in these steps:
    pairs, for which the prefix is made longer, since linked nodes that share
    no rare token there must share two frequent ones of some class.
 4. Nodes with a common index entry are compared in full: first each with one
-   centre, then whatever that left in different groups.
+   centre, then what that left in different groups, as far as both differ from
+   a centre in the same tokens.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SLACK = 0.15
 FREQUENT = 50
 #: Tokens that one task sorts at a time.
 GROUP_TOKENS = 2_000_000
-#: Rounds in which outsiders try single members of a group before all pairs are compared.
+#: Rounds in which outsiders try single members of a group before differences are compared.
 MOST_TURNS = 2
 _STEP = 200_000
 
@@ -255,6 +256,63 @@ def _mixed_entries(index: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(placed.join(largest, "entry"), "mixed-entries")
 
 
+def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """How the nodes of mixed entries differ from a centre, a member of the entries' largest group.
+
+    A difference is what only one of two sets has.  Linked sets of n and m
+    tokens differ in at most r * (n + m) tokens, r = (1 - threshold) / (1 + threshold).
+    So if x isn't linked with the centre, but with y, the differences of x and
+    y from the centre have more than (d + r * (c - m)) / 2 tokens in common,
+    where y has m tokens, d of them different, and the centre c.  It is enough
+    that y offers all but that many of its different tokens, for which those
+    that the centre lacks are taken first: most of them are rare.
+    """
+    ratio = (1 - threshold) / (1 + threshold)
+    placed = mixed.groupBy("main", "node", "label").agg(F.count(F.lit(1)).alias("entries"))
+    centres = placed.groupBy("main").agg(
+        F.max_by("node", F.struct(F.col("label") == F.col("main"), "entries", "node")).alias("centre"),
+        F.count(F.lit(1)).alias("nodes"))
+    own = sets.select("node", "tokens")
+    middle = sets.select(F.col("node").alias("centre"), F.col("tokens").alias("centre_tokens"))
+    d = placed.join(centres, "main").where("node != centre").join(own, "node").join(middle, "centre").select(
+        "main", "centre", "node", "label", "nodes", "tokens", "centre_tokens")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, differ, linked, offers, asks = [], [], [], [], []
+            for main, label, nodes, x, c in zip(*(batch.column(i).to_pylist() for i in (0, 3, 4, 5, 6))):
+                x, c = np.frombuffer(x, np.uint64), np.frombuffer(c, np.uint64)
+                added, lacking = np.setdiff1d(x, c, assume_unique=True), np.setdiff1d(c, x, assume_unique=True)
+                both = np.concatenate([added, lacking]).view(np.int64)
+                common = max(1, math.floor((len(both) + ratio * (len(c) - len(x))) / 2 - 1e-6) + 1)
+                sizes.append(len(x))
+                differ.append(len(both))
+                linked.append(len(x) - len(added) >= threshold * (len(c) + len(added)) - 1e-9)
+                offers.append(both[:max(0, len(both) - common + 1)] if nodes > 2 else both[:0])
+                asks.append(both if nodes > 2 and label != main and not linked[-1] else both[:0])
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(sizes, pa.int64()), pa.array(differ, pa.int64()), pa.array(linked, pa.bool_()),
+                 pa.array(offers, longs), pa.array(asks, longs)],
+                names=["main", "centre", "node", "label", "n", "differ", "linked", "offers", "asks"])
+
+    return d.mapInArrow(compare, "main long, centre long, node long, label long, n long, differ long, linked boolean, "
+                                 "offers array<long>, asks array<long>")
+
+
+def _similar_differences(apart: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): nodes of different groups whose differences from a centre are alike enough for a link."""
+    def side(tokens: str, name: str) -> DataFrame:
+        return apart.select("main", F.explode(tokens).alias("token"), *[
+            F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "n", "differ")])
+
+    ratio = (1 - threshold) / (1 + threshold)
+    met = side("asks", "x").join(side("offers", "y"), ["main", "token"]).where(
+        (F.col("x_label") != F.col("y_label"))
+        & (F.abs(F.col("x_differ") - F.col("y_differ")) <= ratio * (F.col("x_n") + F.col("y_n")) + 1e-6))
+    return met.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
+
+
 def group_documents(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -302,13 +360,11 @@ def group_documents(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         links = materialize(links.unionByName(more), "all-links")
         labels = components(links)
 
-    # All pairs across the groups that are left, without those inside the entry's largest group.
-    mixed = _mixed_entries(index, labels)
-    other = mixed.select("entry", F.col("node").alias("other"), F.col("label").alias("other_label"), "main")
-    rest = mixed.where("label != main").select("entry", "node", "label").join(other, "entry").where(
-        (F.col("label") != F.col("other_label")) & ((F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other"))))
-    rest = rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = links.unionByName(_linked(rest, sets, threshold))
+    # The rest is told apart by how it differs from the centre of the entry's largest group.
+    apart = materialize(_differences(_mixed_entries(index, labels), sets, threshold), "differences")
+    to_centre = apart.where("linked and label != main").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    links = links.unionByName(to_centre).unionByName(_linked(_similar_differences(apart, threshold), sets, threshold))
     groups = components(materialize(links, "all-links"))
 
     d = members.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))

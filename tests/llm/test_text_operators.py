@@ -185,6 +185,28 @@ def distance(a: bytes, b: bytes) -> int:
     return row[-1]
 
 
+def test_groups_around_the_threshold_equal_brute_force(spark):
+    """Made-up copies of one text whose edits leave many just above or below the threshold."""
+    rnd = random.Random(8)
+    text = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(260):
+        words = list(text) if i % 4 else rows[rnd.randrange(len(rows))][1].split() if rows else list(text)
+        for _ in range(rnd.randint(0, 9)):
+            words[rnd.randrange(len(words))] = f"x{rnd.randrange(60)}"
+        rows.append((i, " ".join(words)))
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(5)))) for _, t in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = jaccard_join.group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(group)) > 5
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_near_lines_equal_brute_force(spark, no_docs):
     rnd = random.Random(9)
     lines = ["".join(rnd.choices("abc ", k=rnd.randint(18, 30))) for _ in range(25)]
