@@ -1,13 +1,11 @@
 """Item pairs co-viewed by at least ``min_users`` users within one hour.
 
-Each user-hour gives a set of items.  Small sets (at most ``max_set`` items)
-are expanded into their pairs; that costs at most max_set^2/2 rows per set.
-Large sets, such as a crawler's hours, are never expanded: their users are
-added to candidate pairs by joining the candidates with the large sets'
-memberships (item a, then item b in the same user-hour).  A pair seen in no
-small set can only qualify through large sets of ``min_users`` different
-users, so only items present in large sets of that many users are expanded
-there; with fewer such users that step is empty.  The result is exact.
+Only items that enough users viewed can be part of such a pair.  A pair with
+``min_users`` users has at least one outside any ``min_users`` - 1 of them, so
+the users with the largest hours, such as crawlers, never have their items
+expanded into pairs: the others give the candidates, and the heaviest users are
+added to them by joining the candidates with their views (item a, then item b
+in the same hour).  The result is exact.
 """
 
 from __future__ import annotations
@@ -23,25 +21,23 @@ def _pairs_within(sets: DataFrame) -> DataFrame:
     return a.join(b, ["user", "hour"]).where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b", "user")
 
 
-def co_view_pairs(views: DataFrame, min_users: int = 3, max_set: int = 64) -> DataFrame:
+def co_view_pairs(views: DataFrame, min_users: int = 3) -> DataFrame:
     """(item_a, item_b, users) from (user, hour, item) views, item_a < item_b."""
     v = views.select("user", "hour", "item").distinct()
-    sizes = v.groupBy("user", "hour").agg(F.count(F.lit(1)).alias("k"))
+    viewed = v.select("user", "item").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     # Used by every branch below: materialise once instead of re-deriving the views.
-    tagged = v.join(sizes, ["user", "hour"]).checkpoint(eager=True)
-    small = tagged.where(F.col("k") <= max_set).select("user", "hour", "item")
-    large = tagged.where(F.col("k") > max_set).select("user", "hour", "item")
+    v = v.join(viewed.where(F.col("n") >= min_users).select("item"), "item").checkpoint(eager=True)
 
-    from_small = _pairs_within(small).distinct()
-    candidates = from_small.select("item_a", "item_b").distinct()
-    with_a = candidates.join(large.withColumnRenamed("item", "item_a"), "item_a")
-    with_b = with_a.join(large.withColumnRenamed("item", "item_b"), ["user", "hour", "item_b"])
-    from_large = with_b.select("item_a", "item_b", "user")
+    sizes = v.groupBy("user", "hour").agg(F.count(F.lit(1)).alias("k"))
+    load = sizes.groupBy("user").agg(F.sum(F.col("k").cast("double") * F.col("k")).alias("pairs"))
+    heaviest = F.broadcast(load.orderBy(F.desc("pairs"), "user").limit(min_users - 1).select("user"))
+    heavy = v.join(heaviest, "user", "left_semi")
 
-    shared = large.select("user", "item").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    common = shared.where(F.col("n") >= min_users).select("item")
-    from_large_only = _pairs_within(large.join(common, "item"))
+    from_others = _pairs_within(v.join(heaviest, "user", "left_anti")).distinct()
+    candidates = from_others.select("item_a", "item_b").distinct()
+    with_a = candidates.join(heavy.withColumnRenamed("item", "item_a"), "item_a")
+    with_b = with_a.join(heavy.withColumnRenamed("item", "item_b"), ["user", "hour", "item_b"])
 
-    users = from_small.unionByName(from_large).unionByName(from_large_only).distinct()
+    users = from_others.unionByName(with_b.select("item_a", "item_b", "user")).distinct()
     return users.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users")).where(
         F.col("users") >= min_users)

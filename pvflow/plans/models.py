@@ -33,29 +33,32 @@ def _events(spark: SparkSession, data_dir: str, fields=("user_id", "item_id", "c
 
 # ------------------------------------------------------------ forecast
 
-def seasonal_forecast(hourly: DataFrame, target_day: str, history_days: int = 7) -> DataFrame:
-    """(dt, forecast) for each hour of ``target_day``: the mean pv of that hour
-    of day over the ``history_days`` days before it (hours without records
-    count as zero).  Only hours before the target day are used.
+def seasonal_forecast(hourly: DataFrame, target_day: str, half_life_days: float = 7.0) -> DataFrame:
+    """(dt, forecast) for each hour of ``target_day``: the weighted mean pv of
+    that hour of day over all earlier days with records (hours without records
+    count as zero).  A day's weight halves every ``half_life_days``.
     """
     day0 = _dt.datetime.fromisoformat(target_day).replace(tzinfo=_dt.timezone.utc)
-    start = day0 - _dt.timedelta(days=history_days)
     t = F.to_timestamp("dt", "yyyy-MM-dd HH:mm")
-    train = hourly.where((t >= F.lit(start)) & (t < F.lit(day0)))
-    days = train.select(F.to_date(t).alias("d")).distinct().count()
-    profile = train.groupBy(F.hour(t).alias("h")).agg(F.sum("pv").alias("s"))
-    spark = hourly.sparkSession
-    hours = spark.range(24).select(F.col("id").cast("int").alias("h"))
-    out = hours.join(profile, "h", "left").select(
+    train = hourly.where(t < F.lit(day0)).select(
+        F.hour(t).alias("h"), "pv", F.datediff(F.lit(target_day).cast("date"), F.to_date(t)).alias("age"))
+
+    def weight(age: Column) -> Column:
+        return F.pow(F.lit(0.5), age / F.lit(half_life_days))
+
+    sums = [F.coalesce(F.sum(F.when(F.col("h") == i, weight(F.col("age")) * F.col("pv"))), F.lit(0.0)) for i in range(24)]
+    one = train.agg(F.array(*sums).alias("sums"), F.collect_set("age").alias("ages"))
+    total = F.aggregate("ages", F.lit(0.0), lambda s, age: s + weight(age))
+    return one.select(total.alias("total"), F.posexplode("sums").alias("h", "s")).select(
         F.date_format(F.lit(day0) + F.make_dt_interval(hours=F.col("h")), HOUR_FORMAT).alias("dt"),
-        (F.coalesce(F.col("s"), F.lit(0)) / F.lit(max(days, 1))).cast("double").alias("forecast"),
-    )
-    return out
+        F.when(F.col("total") > 0, F.col("s") / F.col("total")).otherwise(F.lit(0.0)).alias("forecast"))
 
 
 def hourly_pv_forecast(spark: SparkSession, data_dir: str, target_day: str = "2024-03-17") -> DataFrame:
-    """Hourly page-view forecast for the last day of the span from the days before."""
-    return seasonal_forecast(hourly_pvuv(_events(spark, data_dir, ("user_id",))), target_day)
+    """Hourly page-view forecast for the last day of the span from all days before."""
+    day0 = _dt.datetime.fromisoformat(target_day).replace(tzinfo=_dt.timezone.utc)
+    earlier = inputs.topic(spark, data_dir).where(F.col("timestamp") < F.lit(day0))
+    return seasonal_forecast(hourly_pvuv(behavior_events(earlier, fields=("user_id",))), target_day)
 
 
 # ------------------------------------------------------------ propensity
@@ -156,29 +159,40 @@ def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
     return df.withColumn("segment", seg).withColumn("distance", best)
 
 
-def segment_users(mix: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def segment_users(mix: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """(user_id, segment, distance): k-means on behaviour shares.
 
     Spark ML's k-means gives the starting centroids; Lloyd steps then repeat
     until the centroids are exactly the means of their members and every
-    user sits with its nearest centroid.  Only the k centroids reach the
-    driver.
+    user sits with its nearest centroid, or fail after ``max_rounds``.  Every
+    segment has a member; fewer than ``k`` different mixes give as many
+    segments as there are mixes.  Only the k centroids reach the driver.
     """
     mix = mix.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mix)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     assigned = _assign(mix, centers)
-    for _ in range(1000):
+    for _ in range(max_rounds):
         rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SHARES]).collect()
-        new = [list(centers[i]) for i in range(k)]
-        for r in rows:
-            new[r["segment"]] = [float(r[c]) for c in SHARES]
-        moved = max(abs(a - b) for old, nw in zip(centers, new) for a, b in zip(old, nw))
+        means = {r["segment"]: [float(r[c]) for c in SHARES] for r in rows}
+        new = [means.get(i, c) for i, c in enumerate(centers)]
+        empty = [i for i in range(len(centers)) if i not in means]
+        if empty:
+            # A segment without members starts again at the user farthest from its centroid.
+            far = assigned.orderBy(F.desc("distance"), "user_id").first()
+            if far is not None and far["distance"] > 0:
+                new[empty[0]] = [float(far[c]) for c in SHARES]
+            else:
+                new = [means[i] for i in sorted(means)]
+        settled = len(new) == len(centers) and max(
+            (abs(a - b) for old, nw in zip(centers, new) for a, b in zip(old, nw)), default=0.0) < 1e-12
         centers = new
         assigned = _assign(mix, centers)
-        if moved < 1e-12:
+        if settled:
             break
+    else:
+        raise RuntimeError(f"segments still change after {max_rounds} rounds")
     return assigned.select("user_id", "segment", "distance")
 
 
@@ -194,14 +208,29 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 FEEDBACK_WEIGHTS = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
 
 
-def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_category: int = 30,
-              popular: int = 50) -> DataFrame:
+def by_popularity(items: DataFrame) -> DataFrame:
+    """(place, item_id, iw): items numbered from 1 by falling engagement, ties by id.
+
+    Ranges of the order are numbered on their own and then moved by the sizes of the ranges before them.
+    """
+    ranges = items.select("item_id", "iw").repartitionByRange(F.desc("iw"), "item_id").withColumn(
+        "part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("k")).select(
+        "part", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("part").orderBy(F.desc("iw"), "item_id")
+    return ranges.withColumn("nth", F.row_number().over(inside)).join(starts, "part").select(
+        (F.col("start") + F.col("nth")).alias("place"), "item_id", "iw")
+
+
+def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_category: int = 30) -> DataFrame:
     """(user_id, item_id, score, rank): n items per active user.
 
     Candidates are the most engaged items of the user's favourite categories
-    plus the most engaged items overall, so each user is joined with a fixed
-    number of candidates (at most ``top_categories * per_category +
-    popular``); items the user already interacted with are excluded.  Scores
+    plus the most engaged items overall.  A user who touched t items gets the
+    t + n most engaged ones, so n new ones are left if that many exist, and all
+    candidates together grow with the interactions.  Items the user already
+    interacted with are excluded.  Scores
     weight an item's engagement by the user's share in its category.  All
     top-k steps are per-key ``row_number`` filters, which Spark limits per
     task before shuffling.
@@ -226,10 +255,10 @@ def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_categ
     max_iw = items.agg(F.max("iw")).first()[0] or 1.0
     from_cats = uc.join(cat_top.select("cat", "item_id", "iw"), "cat").select(
         "user_id", "item_id", (F.col("share") * F.col("iw") / F.lit(max_iw)).alias("score"))
-    # The most engaged items overall, offered to every active user through one shared key.
-    top_all = items.groupBy("item_id").agg(F.sum("iw").alias("iw")).orderBy(F.col("iw").desc(), "item_id").limit(popular)
-    users = ui.select("user_id").distinct().withColumn("_all", F.lit(0))
-    from_all = users.join(F.broadcast(top_all.withColumn("_all", F.lit(0))), "_all").select(
+    places = by_popularity(touched.groupBy("item_id").agg(F.sum("w").alias("iw")))
+    wanted = touched.groupBy("user_id").agg(F.count_distinct("item_id").alias("t")).select(
+        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("t") + n)).alias("place"))
+    from_all = wanted.join(places, "place").select(
         "user_id", "item_id", (F.lit(0.01) * F.col("iw") / F.lit(max_iw)).alias("score"))
     cands = from_cats.unionByName(from_all).groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
     fresh = cands.join(touched.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")

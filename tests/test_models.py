@@ -71,4 +71,30 @@ def test_recommendations_are_new_items(spark):
     seen = duck(d, EVENTS_CTE + "SELECT DISTINCT user_id, item_id FROM events WHERE user_id IS NOT NULL")
     both = rec.merge(seen, on=["user_id", "item_id"])
     assert both.empty
-    assert (rec.groupby("user_id").size() == 10).mean() > 0.9
+    assert set(rec["user_id"]) == set(seen.dropna()["user_id"])
+    assert (rec.groupby("user_id").size() == 10).all()
+
+
+def test_users_of_all_popular_items_still_get_new_ones(spark):
+    """Made-up events: one user touched the 60 most viewed items, another only clicked."""
+    rows = [(f"u{u}", f"i{i:03}", "c", "pv") for i in range(80) for u in range(80 - i)]
+    rows += [("busy", f"i{i:03}", "c", "pv") for i in range(60)] + [("clicks", "i000", None, "click")]
+    rec = models.recommend(spark.createDataFrame(rows, "user_id string, item_id string, category_id string, behavior string"))
+    got = rec.where("user_id in ('busy', 'clicks')").toPandas().groupby("user_id")["item_id"].apply(set)
+    assert got["busy"] == {f"i{i:03}" for i in range(60, 70)}
+    assert got["clicks"] == {f"i{i:03}" for i in range(1, 11)}
+
+
+def test_forecast_learns_from_all_earlier_days(spark):
+    """Made-up traffic that ended a month before the day in question."""
+    hourly = spark.createDataFrame([("2024-01-01 05:00", 30), ("2024-01-02 05:00", 30), ("2024-02-09 05:00", 999)], "dt string, pv long")
+    got = {r["dt"]: r["forecast"] for r in models.seasonal_forecast(hourly, "2024-02-09").collect()}
+    assert len(got) == 24 and abs(got.pop("2024-02-09 05:00") - 30) < 1e-9 and set(got.values()) == {0.0}
+
+
+def test_few_behaviour_mixes_give_as_many_segments(spark):
+    """Made-up shares with three different mixes for four segments."""
+    mixes = [(1.0, 0.0, 0.0, 0.0, 0.0), (0.0, 1.0, 0.0, 0.0, 0.0), (0.5, 0.5, 0.0, 0.0, 0.0)]
+    df = spark.createDataFrame([(f"u{i}", *mixes[i % 3]) for i in range(12)], ["user_id", *models.SHARES])
+    got = models.segment_users(df).collect()
+    assert len(got) == 12 and {r["segment"] for r in got} == {0, 1, 2} and all(r["distance"] == 0 for r in got)

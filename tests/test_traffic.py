@@ -37,7 +37,7 @@ def test_co_view_pairs_large_sets_are_credited(spark):
     rows += [("s1", "h1", "i0"), ("s1", "h1", "i1"), ("s2", "h2", "i0"), ("s2", "h2", "i1")]
     rows += [("s1", "h2", "x"), ("s2", "h3", "x"), ("s1", "h2", "y"), ("s2", "h3", "y"), ("c1", "h1", "x")]
     df = spark.createDataFrame(rows, "user string, hour string, item string")
-    got = {(r.item_a, r.item_b): r.users for r in co_view_pairs(df, 3, max_set=5).collect()}
+    got = {(r.item_a, r.item_b): r.users for r in co_view_pairs(df, 3).collect()}
     want = {}
     sets = {}
     for u, h, i in rows:
