@@ -303,13 +303,15 @@ def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 def _similar_differences(apart: DataFrame, threshold: float) -> DataFrame:
     """(a, b): nodes of different groups whose differences from a centre are alike enough for a link."""
     def side(tokens: str, name: str) -> DataFrame:
-        return apart.select("main", F.explode(tokens).alias("token"), *[
+        return apart.select("main", F.posexplode(tokens).alias(f"{name}_at", "token"), *[
             F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "n", "differ")])
 
     ratio = (1 - threshold) / (1 + threshold)
+    # All differences list their tokens in one order, so the first common token leaves room for the others after it.
+    common = F.ceil((F.col("x_differ") + F.col("y_differ") - ratio * (F.col("x_n") + F.col("y_n"))) / 2 - 1e-6)
     met = side("asks", "x").join(side("offers", "y"), ["main", "token"]).where(
         (F.col("x_label") != F.col("y_label"))
-        & (F.abs(F.col("x_differ") - F.col("y_differ")) <= ratio * (F.col("x_n") + F.col("y_n")) + 1e-6))
+        & (F.col("x_at") + common <= F.col("x_differ")) & (F.col("y_at") + common <= F.col("y_differ")))
     return met.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
 
 
