@@ -97,6 +97,70 @@ def index_entries(data: np.ndarray, first: np.ndarray, size: np.ndarray, edits:
                 yield key((first + at + shift)[fits], length[fits], i, whole[fits]), lines[fits], True
 
 
+def _grams(line: str) -> np.ndarray:
+    """The runs of three bytes in a line, repeated ones numbered, in ascending order."""
+    data = np.frombuffer(line.encode(), np.uint8).astype(np.int64)
+    grams = np.sort(data[:-2] << 16 | data[1:-1] << 8 | data[2:])
+    return np.sort(grams | (np.arange(len(grams)) - np.searchsorted(grams, grams)) << 24)
+
+
+def _alike(apart: DataFrame, edits: int) -> DataFrame:
+    """(line, near): lines that aren't settled, with earlier ones that differ from the same head in a similar way.
+
+    ``apart`` has head, line, doc, no, settled, text and head_text.  An edit
+    changes three byte runs of a line into three others.  So the differences
+    of two near lines from a third one are equal but for ``room`` runs, and
+    if each lists them in one order, one of the first ``room`` + 1 is common.
+    Lines with so few differences that they need none in common meet by
+    their number.
+    """
+    room = 2 * 3 * edits
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, tokens, at, differ, asks, offers = [], [], [], [], [], []
+
+            def add(row: int, found: np.ndarray, places: np.ndarray, n: int, ask: bool, offer: bool) -> None:
+                for column, value in ((rows, row), (differ, n), (asks, ask), (offers, offer)):
+                    column.append(np.full(len(found), value))
+                tokens.append(found)
+                at.append(places)
+
+            for row, (settled, text, head) in enumerate(zip(*(batch.column(i).to_pylist() for i in (4, 5, 6)))):
+                own, other = _grams(text), _grams(head)
+                # What the head lacks comes first, since fewer lines share it.
+                both = np.concatenate([np.setdiff1d(own, other, True) * 2, np.setdiff1d(other, own, True) * 2 + 1])
+                n = len(both)
+                add(row, both[:room + 1], np.arange(min(n, room + 1)), n, not settled, True)
+                if n <= room:
+                    add(row, np.array([-1 - n]), np.zeros(1, int), n, False, True)
+                    if not settled:
+                        few = -1 - np.arange(room - n + 1)
+                        add(row, few, np.zeros(len(few), int), n, True, False)
+            if rows:
+                picked = pa.array(np.concatenate(rows).astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(i).take(picked) for i in range(4)],
+                     *[pa.array(np.concatenate(c).astype(t)) for c, t in (
+                         (tokens, np.int64), (at, np.int64), (differ, np.int64), (asks, bool), (offers, bool))]],
+                    names=["head", "line", "doc", "no", "token", "at", "differ", "asks", "offers"])
+
+    d = materialize(apart.select("head", "line", "doc", "no", "settled", "text", "head_text").mapInArrow(
+        differences, "head long, line long, doc long, no long, token long, at long, differ long, asks boolean, offers boolean"),
+        "line-differences")
+
+    def side(role: str, name: str) -> DataFrame:
+        return d.where(role).select("head", "token", F.struct("doc", "no", "line").alias(f"{name}_place"),
+                                    F.col("at").alias(f"{name}_at"), F.col("differ").alias(f"{name}_differ"))
+
+    # The first common difference leaves room for the other common ones after it.
+    common = F.ceil((F.col("x_differ") + F.col("y_differ") - room) / 2)
+    return side("asks", "x").join(side("offers", "y"), ["head", "token"]).where(
+        (F.col("x_place") > F.col("y_place"))
+        & (F.col("x_at") + common <= F.col("x_differ")) & (F.col("y_at") + common <= F.col("y_differ"))).select(
+        F.col("x_place.line").alias("line"), F.col("y_place.line").alias("near"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> DataFrame:
     """(line, near): hashes of the distinct lines that an earlier line nearly equals, and one such line's hash.
 
@@ -163,14 +227,17 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> Data
             check, "line long, near long")
 
     # First against the earliest line of each entry: that settles most lines of large groups.
-    place = F.struct("doc", "no", "line")
-    heads = met.groupBy("entry").agg(F.min(place).alias("head"))
-    tries = met.join(heads, "entry").where(F.col("line") != F.col("head.line")).select("line", F.col("head.line").alias("near"))
-    settled = materialize(near(tries.distinct()), "near-heads")
-    left = met.join(settled.select("line").distinct(), "line", "left_anti")
-    other = met.select("entry", F.col("line").alias("near"), F.struct("doc", "no").alias("at"), F.col("lookup").alias("looks"))
-    rest = left.join(other, "entry").where((F.struct("doc", "no") > F.col("at")) & (F.col("lookup") != F.col("looks")))
-    found = settled.unionByName(near(rest.select("line", "near").distinct()))
+    heads = met.groupBy("entry").agg(F.min(F.struct("doc", "no", "line")).alias("head"))
+    placed = materialize(met.join(heads, "entry").select(F.col("head.line").alias("head"), "line", "doc", "no").where(
+        "line != head").distinct(), "headed-lines")
+    settled = materialize(near(placed.select("line", F.col("head").alias("near"))), "near-heads")
+    # What is left meets the other lines of its entries by how both differ from that earliest line.
+    known = placed.join(settled.select("line", F.lit(True).alias("settled")).distinct(), "line", "left").withColumn(
+        "settled", F.coalesce("settled", F.lit(False)))
+    unclear = known.groupBy("head").agg(F.count(F.lit(1)).alias("n"), F.bool_and("settled").alias("all")).where("n > 1 and not all")
+    apart = known.join(unclear, "head", "left_semi").join(texts, "line").join(
+        texts.select(F.col("line").alias("head"), F.col("text").alias("head_text")), "head")
+    found = settled.unionByName(near(_alike(apart, edits).select("line", "near").distinct()))
     return found.groupBy("line").agg(F.min("near").alias("near"))
 
 

@@ -231,6 +231,35 @@ def test_near_lines_equal_brute_force(spark, no_docs):
     assert line_dedup.dedup_lines(no_docs).isEmpty()
 
 
+def test_lines_that_differ_from_a_common_one_in_a_word_equal_brute_force(spark):
+    """Made-up lines: one sentence with a word replaced, and some of these with up to three edits more."""
+    rnd = random.Random(7)
+    base = "the quiet harbour keeps its grey boats near a long stone wall in winter".split()
+    lines = [" ".join(base)]
+    for _ in range(150):
+        if rnd.random() < 0.5:
+            words = list(base)
+            words[rnd.randrange(len(words))] = "".join(rnd.choices("aeinrst", k=rnd.randint(1, 7)))
+            lines.append(" ".join(words))
+        else:
+            line = list(rnd.choice(lines))
+            for _ in range(rnd.randint(1, 3)):
+                at = rnd.randrange(len(line))
+                line[at:at + rnd.randint(0, 1)] = rnd.choice(["", "e", "z"])
+            lines.append("".join(line))
+    rnd.shuffle(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc long, text string")
+    found = {r["line"] for r in line_dedup.repeated_lines(docs).collect()}
+    hashes = [r["h"] for r in docs.orderBy("doc").selectExpr("xxhash64(text) AS h").collect()]
+    first = {}
+    for line, h in zip(lines, hashes):
+        first.setdefault(line, h)
+    order = list(first)
+    want = {first[x] for i, x in enumerate(order) if any(distance(x.encode(), y.encode()) <= 2 for y in order[:i])}
+    assert found == want
+    assert 20 < len(want) < len(order) - 20
+
+
 def test_language_of_unseen_texts(spark, no_docs):
     words = {"de": "der die und nicht schön über haus straße", "en": "the and with this house road which there",
              "fr": "le la les être avec maison où déjà", "es": "el los las está casa calle según niño"}
