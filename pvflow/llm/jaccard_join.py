@@ -40,8 +40,6 @@ SLACK = 0.15
 FREQUENT = 50
 #: Tokens that one task sorts at a time.
 GROUP_TOKENS = 2_000_000
-#: Rounds in which outsiders try single members of a group before differences are compared.
-MOST_TURNS = 2
 _STEP = 200_000
 
 
@@ -263,9 +261,9 @@ def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     tokens differ in at most r * (n + m) tokens, r = (1 - threshold) / (1 + threshold).
     So if x isn't linked with the centre, but with y, the differences of x and
     y from the centre have more than (d + r * (c - m)) / 2 tokens in common,
-    where y has m tokens, d of them different, and the centre c.  It is enough
-    that y offers all but that many of its different tokens, for which those
-    that the centre lacks are taken first: most of them are rare.
+    where y has m tokens, d of them different, and the centre c: ``offers``.
+    Nor can they have fewer than those of x exceed what x and its largest
+    possible partner may differ in: ``asks``, null for nodes that need no partner.
     """
     ratio = (1 - threshold) / (1 + threshold)
     placed = mixed.groupBy("main", "node", "label").agg(F.count(F.lit(1)).alias("entries"))
@@ -279,39 +277,45 @@ def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, differ, linked, offers, asks = [], [], [], [], []
+            sizes, differ, linked, tokens, offers, asks = [], [], [], [], [], []
             for main, label, nodes, x, c in zip(*(batch.column(i).to_pylist() for i in (0, 3, 4, 5, 6))):
                 x, c = np.frombuffer(x, np.uint64), np.frombuffer(c, np.uint64)
                 added, lacking = np.setdiff1d(x, c, assume_unique=True), np.setdiff1d(c, x, assume_unique=True)
                 both = np.concatenate([added, lacking]).view(np.int64)
-                common = max(1, math.floor((len(both) + ratio * (len(c) - len(x))) / 2 - 1e-6) + 1)
                 sizes.append(len(x))
                 differ.append(len(both))
                 linked.append(len(x) - len(added) >= threshold * (len(c) + len(added)) - 1e-9)
-                offers.append(both[:max(0, len(both) - common + 1)] if nodes > 2 else both[:0])
-                asks.append(both if nodes > 2 and label != main and not linked[-1] else both[:0])
-            longs = pa.list_(pa.int64())
+                tokens.append(both if nodes > 2 else both[:0])
+                offers.append(max(1, math.floor((len(both) + ratio * (len(c) - len(x))) / 2 - 1e-6) + 1))
+                asks.append(None if label == main or linked[-1] else max(
+                    1, math.ceil(len(both) - len(x) * (1 - threshold) / threshold - 1e-6)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], pa.array(sizes, pa.int64()), pa.array(differ, pa.int64()), pa.array(linked, pa.bool_()),
-                 pa.array(offers, longs), pa.array(asks, longs)],
-                names=["main", "centre", "node", "label", "n", "differ", "linked", "offers", "asks"])
+                 pa.array(tokens, pa.list_(pa.int64())), pa.array(offers, pa.int64()), pa.array(asks, pa.int64())],
+                names=["main", "centre", "node", "label", "n", "differ", "linked", "tokens", "offers", "asks"])
 
     return d.mapInArrow(compare, "main long, centre long, node long, label long, n long, differ long, linked boolean, "
-                                 "offers array<long>, asks array<long>")
+                                 "tokens array<long>, offers long, asks long")
 
 
 def _similar_differences(apart: DataFrame, threshold: float) -> DataFrame:
     """(a, b): nodes of different groups whose differences from a centre are alike enough for a link."""
-    def side(tokens: str, name: str) -> DataFrame:
-        return apart.select("main", F.posexplode(tokens).alias(f"{name}_at", "token"), *[
-            F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "n", "differ")])
+    each = apart.withColumn("token", F.explode("tokens")).drop("tokens")
+    owners = each.groupBy("main", "token").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    # Rare tokens come first; ``left`` counts a token and those after it, so tokens of one owner needn't be kept.
+    order = Window.partitionBy("main", "node").orderBy(F.desc("owners"), F.desc("token"))
+    each = materialize(each.join(owners, ["main", "token"]).withColumn("left", F.row_number().over(order)).where(
+        "left >= least(offers, asks)"), "ordered-differences")
+
+    def side(role: str, name: str) -> DataFrame:
+        return each.where(F.col("left") >= F.col(role)).select("main", "token", *[
+            F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "n", "differ", "left")])
 
     ratio = (1 - threshold) / (1 + threshold)
-    # All differences list their tokens in one order, so the first common token leaves room for the others after it.
+    # The first common token is followed by the other common ones in both orders.
     common = F.ceil((F.col("x_differ") + F.col("y_differ") - ratio * (F.col("x_n") + F.col("y_n"))) / 2 - 1e-6)
     met = side("asks", "x").join(side("offers", "y"), ["main", "token"]).where(
-        (F.col("x_label") != F.col("y_label"))
-        & (F.col("x_at") + common <= F.col("x_differ")) & (F.col("y_at") + common <= F.col("y_differ")))
+        (F.col("x_label") != F.col("y_label")) & (F.least("x_left", "y_left") >= common))
     return met.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
 
 
@@ -349,18 +353,14 @@ def group_documents(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     links = materialize(_linked(stars.select("a", "b"), sets, threshold), "star-links")
     labels = components(links)
 
-    # Entries whose nodes are still in different groups: their outsiders try one member of the entry's
-    # largest group after another, as long as that keeps joining groups.
-    for turn in range(MOST_TURNS):
-        mixed = _mixed_entries(index, labels)
-        centre = mixed.where("label = main").groupBy("entry").agg(F.max_by("node", F.xxhash64("node", F.lit(turn))).alias("other"))
-        tries = mixed.where("label != main").join(centre, "entry").select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        more = materialize(_linked(tries, sets, threshold), "more-links")
-        if more.isEmpty():
-            break
-        links = materialize(links.unionByName(more), "all-links")
-        labels = components(links)
+    # Where an entry's nodes are still in different groups, its outsiders try a member of the largest one:
+    # the first centre may itself have been unlike most others.
+    mixed = _mixed_entries(index, labels)
+    centre = mixed.where("label = main").groupBy("entry").agg(F.max_by("node", F.xxhash64("node")).alias("other"))
+    tries = mixed.where("label != main").join(centre, "entry").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    links = materialize(links.unionByName(_linked(tries, sets, threshold)), "more-links")
+    labels = components(links)
 
     # The rest is told apart by how it differs from the centre of the entry's largest group.
     apart = materialize(_differences(_mixed_entries(index, labels), sets, threshold), "differences")
