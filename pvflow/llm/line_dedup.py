@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pvflow.llm.common import materialize, require
 from pvflow.llm.rolling import RangeHash, mix
@@ -109,55 +110,42 @@ def _alike(apart: DataFrame, edits: int) -> DataFrame:
 
     ``apart`` has head, line, doc, no, settled, text and head_text.  An edit
     changes three byte runs of a line into three others.  So the differences
-    of two near lines from a third one are equal but for ``room`` runs, and
-    if each lists them in one order, one of the first ``room`` + 1 is common.
-    Lines with so few differences that they need none in common meet by
-    their number.
+    of two near lines from a third one are equal but for ``room`` runs.  Each
+    line is found by its rarest differences, as many as must hold a common
+    one.  Lines with so few that they need none in common meet by their number.
     """
     room = 2 * 3 * edits
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, tokens, at, differ, asks, offers = [], [], [], [], [], []
-
-            def add(row: int, found: np.ndarray, places: np.ndarray, n: int, ask: bool, offer: bool) -> None:
-                for column, value in ((rows, row), (differ, n), (asks, ask), (offers, offer)):
-                    column.append(np.full(len(found), value))
-                tokens.append(found)
-                at.append(places)
-
-            for row, (settled, text, head) in enumerate(zip(*(batch.column(i).to_pylist() for i in (4, 5, 6)))):
+            found = []
+            for text, head in zip(batch.column(5).to_pylist(), batch.column(6).to_pylist()):
                 own, other = _grams(text), _grams(head)
-                # What the head lacks comes first, since fewer lines share it.
-                both = np.concatenate([np.setdiff1d(own, other, True) * 2, np.setdiff1d(other, own, True) * 2 + 1])
-                n = len(both)
-                add(row, both[:room + 1], np.arange(min(n, room + 1)), n, not settled, True)
-                if n <= room:
-                    add(row, np.array([-1 - n]), np.zeros(1, int), n, False, True)
-                    if not settled:
-                        few = -1 - np.arange(room - n + 1)
-                        add(row, few, np.zeros(len(few), int), n, True, False)
-            if rows:
-                picked = pa.array(np.concatenate(rows).astype(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(i).take(picked) for i in range(4)],
-                     *[pa.array(np.concatenate(c).astype(t)) for c, t in (
-                         (tokens, np.int64), (at, np.int64), (differ, np.int64), (asks, bool), (offers, bool))]],
-                    names=["head", "line", "doc", "no", "token", "at", "differ", "asks", "offers"])
-
-    d = materialize(apart.select("head", "line", "doc", "no", "settled", "text", "head_text").mapInArrow(
-        differences, "head long, line long, doc long, no long, token long, at long, differ long, asks boolean, offers boolean"),
-        "line-differences")
-
-    def side(role: str, name: str) -> DataFrame:
-        return d.where(role).select("head", "token", F.struct("doc", "no", "line").alias(f"{name}_place"),
-                                    F.col("at").alias(f"{name}_at"), F.col("differ").alias(f"{name}_differ"))
-
-    # The first common difference leaves room for the other common ones after it.
-    common = F.ceil((F.col("x_differ") + F.col("y_differ") - room) / 2)
-    return side("asks", "x").join(side("offers", "y"), ["head", "token"]).where(
+                found.append(np.concatenate([np.setdiff1d(own, other, True) * 2, np.setdiff1d(other, own, True) * 2 + 1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(found, pa.list_(pa.int64()))],
+                                             names=["head", "line", "doc", "no", "settled", "tokens"])
+
+    d = apart.select("head", "line", "doc", "no", "settled", "text", "head_text").mapInArrow(
+        differences, "head long, line long, doc long, no long, settled boolean, tokens array<long>")
+    d = materialize(d.select("head", "line", F.struct("doc", "no", "line").alias("place"), "settled", "tokens",
+                             F.size("tokens").alias("differ")), "line-differences")
+    each = d.withColumn("token", F.explode("tokens")).drop("tokens")
+    owners = each.groupBy("head", "token").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    # Rare ones come first; ``left`` counts a difference and those after it, so those of one owner needn't be kept.
+    order = Window.partitionBy("head", "line").orderBy(F.desc("owners"), F.desc("token"))
+    each = materialize(each.join(owners, ["head", "token"]).withColumn("left", F.row_number().over(order)).where(
+        F.col("left") >= F.col("differ") - room), "ordered-differences")
+
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select("head", *keys, *[F.col(c).alias(f"{name}_{c}") for c in rows.columns if c in ("place", "differ", "left")])
+
+    alike = side(each.where("not settled"), "x", "token").join(side(each, "y", "token"), ["head", "token"]).where(
         (F.col("x_place") > F.col("y_place"))
-        & (F.col("x_at") + common <= F.col("x_differ")) & (F.col("y_at") + common <= F.col("y_differ"))).select(
+        & (2 * F.least("x_left", "y_left") >= F.col("x_differ") + F.col("y_differ") - room))
+    few = d.where(F.col("differ") <= room)
+    asks = side(few.where("not settled").withColumn("others", F.explode(F.sequence(F.lit(0), room - F.col("differ")))), "x", "others")
+    few = asks.join(side(few.withColumn("others", F.col("differ")), "y", "others"), ["head", "others"]).where("x_place > y_place")
+    return alike.select("x_place", "y_place").unionByName(few.select("x_place", "y_place")).select(
         F.col("x_place.line").alias("line"), F.col("y_place.line").alias("near"))
 
 
