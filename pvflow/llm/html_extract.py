@@ -1,9 +1,11 @@
 """The main text of web pages, without what a site repeats around it.
 
 A page is read into text blocks and the elements that hold them.  Elements
-whose content recurs on many pages of a host are its templates: their hashes
-are counted per host in Spark, and they are deleted from every page that has
-them.  What a page marks as menu, notice, advert, form or comment goes as well.
+whose content recurs on many pages of a host are its templates, wherever on the
+page they are: their hashes are counted per host in Spark, and they are deleted
+from every page that has them.  Of what is left, text that the page marks as
+menu, notice, advert, form or comment goes as well, and if some of the rest is
+in an article, only that stays.
 """
 
 from __future__ import annotations
@@ -11,10 +13,10 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.llm.common import materialize, require
@@ -30,10 +32,11 @@ SKIPPED_MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disqus footer form gdpr masthead menu nav navbar navigation newsletter notice popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption".split())
-BLOCKS = TEXT_BLOCKS | frozenset(
-    "address article body center details div dl fieldset figure footer form header hr html main nav ol section "
-    "summary table tbody tfoot thead tr ul aside".split())
+BLOCKS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption address article body center details div dl "
+    "fieldset figure footer form header hr html main nav ol section summary table tbody tfoot thead tr ul aside".split())
+#: What a text block is: part of something marked as not the page's own, of an article, or neither.
+MARKED, PLAIN, ARTICLE = range(3)
 
 
 def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -46,51 +49,48 @@ def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """(blocks, elements): the text blocks in page order, and (hash, first, end) of elements that hold some.
-
-    If the page has an article with text, only that counts.  Its paragraphs,
-    headings and list items are text even where pages share them, so only
-    larger elements inside it can be templates; outside articles any can.
-    """
+def read_page(page: str) -> tuple[list[str], list[int], list[tuple[str, int, int]]]:
+    """(blocks, kinds, elements): all text blocks, what each is, and (tag, first, end) of elements that hold some."""
     blocks: list[str] = []
-    inside: list[bool] = []
+    kinds: list[int] = []
     parts: list[str] = []
-    spans: list[tuple[str, int, int, bool]] = []
+    aside: list[str] = []  # text of a marked part, which may lie inside a paragraph
+    elements: list[tuple[str, int, int]] = []
     open_: list[tuple[str, int]] = []
     skip, articles, at, n = 0, 0, 0, len(page)
 
     def end_block() -> None:
-        if parts:
-            text = " ".join(entities.unescape("".join(parts)).split())
-            parts.clear()
+        found = aside if skip else parts
+        if found:
+            text = " ".join(entities.unescape("".join(found)).split())
+            found.clear()
             if text:
                 blocks.append(text)
-                inside.append(articles > 0)
+                kinds.append(MARKED if skip else ARTICLE if articles else PLAIN)
 
     def close(upto: int) -> None:
         nonlocal skip, articles
         while len(open_) > upto:
             tag, first = open_.pop()
-            if skip:
-                if len(open_) < skip:
-                    skip = 0
-                continue
-            if tag in BLOCKS and len(blocks) > first and tag not in ("article", "main", "body", "html"):
-                spans.append((tag, first, len(blocks), articles > 0))
-            articles -= tag in ("article", "main")
+            marked = skip > 0
+            if marked and len(open_) < skip:
+                end_block()
+                skip = 0
+            if tag in BLOCKS and len(blocks) > first and tag not in ("body", "html"):
+                elements.append((tag, first, len(blocks)))
+            if not marked:
+                articles -= tag in ("article", "main")
 
     while at < n:
         token = TOKEN.search(page, at)
-        if not skip:
-            parts.append(page[at:token.start() if token else n])
+        (aside if skip else parts).append(page[at:token.start() if token else n])
         if not token:
             break
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
             continue
-        if tag in BLOCKS and not skip:
+        if tag in BLOCKS:
             end_block()
         if token[1]:
             for i in range(len(open_) - 1, -1, -1):
@@ -98,8 +98,8 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
                     close(i)
                     break
             continue
-        if tag == "br" and not skip:
-            parts.append(" ")
+        if tag == "br":
+            (aside if skip else parts).append(" ")
         if tag in VOID or token[3].endswith("/") and tag not in BLOCKS:
             continue
         if tag in RAW:
@@ -120,55 +120,66 @@ def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             articles += tag in ("article", "main")
     end_block()
     close(0)
-    if any(inside):
-        order = [i for i, own in enumerate(inside) if own]
-        place = {old: new for new, old in enumerate(order)}
-        spans = [(tag, place[a], place[b - 1] + 1, own) for tag, a, b, own in spans
-                 if own and tag not in TEXT_BLOCKS]
-        blocks = [blocks[i] for i in order]
-    elements = []
-    for tag, a, b, _ in spans:
-        digest = hashlib.blake2b("\n".join([tag, *blocks[a:b]]).encode("utf-8", "replace"), digest_size=8).digest()
-        elements.append((int.from_bytes(digest, "big", signed=True), a, b))
-    return blocks, elements
-
-
-def _element_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    end_block()
+    return blocks, kinds, elements
+
+
+def element_hashes(blocks: list[str], elements: list[tuple[str, int, int]]) -> list[int]:
+    """A hash of each element's tag and text blocks."""
+    digests = [hashlib.blake2b(b.encode("utf-8", "replace"), digest_size=8).digest() for b in blocks]
+    return [int.from_bytes(hashlib.blake2b(b"".join([*digests[a:b], tag.encode("utf-8", "replace")]), digest_size=8).digest(),
+                           "big", signed=True) for tag, a, b in elements]
+
+
+def main_blocks(blocks: list[str], kinds: list[int], gone: Collection[int] = ()) -> list[str]:
+    """The page's own blocks among those not ``gone``: the article's if any are left, else all that aren't marked."""
+    left = [i for i, kind in enumerate(kinds) if kind != MARKED and i not in gone]
+    best = max((kinds[i] for i in left), default=PLAIN)
+    return [blocks[i] for i in left if kinds[i] == best]
+
+
+def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted({e[0] for e in read_page(p.as_py() or "")[1]}) for p in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                                         names=["page_key", "host", "elements"])
+        found = []
+        for page in batch.column(1):
+            blocks, _, elements = read_page(page.as_py() or "")
+            found.append(sorted(set(element_hashes(blocks, elements))))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["host", "elements"])
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, templates in zip(batch.column(1), batch.column(2)):
-            blocks, elements = read_page(page.as_py() or "")
+            blocks, kinds, elements = read_page(page.as_py() or "")
             gone, known = set(), set(templates.as_py() or ())
-            for digest, a, b in elements if known else ():
-                if digest in known:
-                    gone.update(range(a, b))
-            texts.append("\n".join(t for i, t in enumerate(blocks) if i not in gone))
+            if known:
+                for digest, (_, a, b) in zip(element_hashes(blocks, elements), elements):
+                    if digest in known:
+                        gone.update(range(a, b))
+            texts.append("\n".join(main_blocks(blocks, kinds, gone)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "main_text"])
 
 
+def host_key() -> Column:
+    """A hash of the url's host; pages without one share a key."""
+    return F.xxhash64(F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))))
+
+
 def templates_of(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
-    """(page_key, templates): the template elements of each page that has any.
+    """(host, templates): the hashes of each host's template elements.
 
     An element is a template if at least ``min_pages`` pages of its host and
-    ``min_share`` of them have it.  Counts combine in each task before they
-    are shuffled, and only pages with templates come back.
+    ``min_share`` of them have it.  So a host has few templates, and counts
+    combine in each task before they are shuffled.
     """
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    keyed = pages.select(F.xxhash64("url", "html").alias("page_key"), host.alias("host"), "html")
-    found = materialize(keyed.mapInArrow(_element_hashes, "page_key long, host string, elements array<long>")
-                        .where(F.size("elements") > 0), "page-elements")
-    sizes = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    each = found.select("page_key", "host", F.explode("elements").alias("element"))
+    found = materialize(pages.select(host_key().alias("host"), "html").mapInArrow(
+        _page_elements, "host long, elements array<long>"), "page-elements")
+    sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    each = found.select("host", F.explode("elements").alias("element"))
     often = each.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    often = often.join(sizes, "host").where(F.col("n") >= F.col("pages") * min_share).select("host", "element")
-    return each.join(often, ["host", "element"]).groupBy("page_key").agg(F.collect_set("element").alias("templates"))
+    return often.join(sizes, "host").where(F.col("n") >= F.col("pages") * min_share).groupBy("host").agg(
+        F.collect_list("element").alias("templates"))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
@@ -179,11 +190,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     without text, give an empty string.  A null url counts as one host.
     """
     require(pages, ["url", "html"])
-    found = materialize(templates_of(pages, min_pages, min_share), "page-templates")
+    found = materialize(templates_of(pages, min_pages, min_share), "host-templates")
     kept = [c for c in pages.columns if c.lower() not in ("html", "main_text")]
-    keyed = pages.withColumn("__key", F.xxhash64("url", "html"))
-    joined = keyed.join(found, keyed["__key"] == found["page_key"], "left").select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), "html", "templates")
+    keyed = pages.withColumn("__host", host_key())
+    joined = keyed.join(found, keyed["__host"] == found["host"], "left").select(
+        F.struct(*[keyed[f"`{c}`"].alias(c) for c in kept]).alias("page"), "html", "templates")
     schema = joined.select("page", F.col("html").alias("main_text")).schema
     out = joined.mapInArrow(_main_text, schema)
     return out.select(*[F.col("page").getField(c).alias(c) for c in kept], "main_text")

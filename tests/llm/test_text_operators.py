@@ -285,6 +285,15 @@ def test_page_text_without_templates(spark):
     assert found == {i: f"Own & text {i}\nMore of {i}" for i in range(12)} | {20: "", 21: "", 22: "Head\nOne two\nThree"}
 
 
+def test_recurring_paragraphs_inside_articles_are_templates(spark):
+    """Made-up pages: every article has one paragraph of the site's, and a list item that only two share."""
+    rows = [(i, f"http://a.example/{i}", f"<nav><p>menu</p></nav><article><h1>Head {i}</h1><p>Own <i class=share>Tell us</i>text {i}"
+             f"<p>Sign up for our letter</p><ul><li>Point {i // 2}</ul></article>") for i in range(12)]
+    found = {r["page_id"]: r["main_text"] for r in html_extract.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Head {i}\nOwn text {i}\nPoint {i // 2}" for i in range(12)}
+
+
 def test_archives_return_what_was_written(spark):
     page = "é" * 700
     rows = [(1, "http://a/", page), (2, "http://b/\nx", page), (3, None, None), (4, "http://c/", "small"), (5, "http://d/", "small")]
