@@ -140,11 +140,14 @@ def main_blocks(blocks: list[str], kinds: list[int], gone: Collection[int] = ())
 
 def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        contents, found = [], []
         for page in batch.column(1):
-            blocks, _, elements = read_page(page.as_py() or "")
+            blocks, kinds, elements = read_page(page.as_py() or "")
+            own = "\n".join(main_blocks(blocks, kinds)).encode("utf-8", "replace")
+            contents.append(int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "big", signed=True))
             found.append(sorted(set(element_hashes(blocks, elements))))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["host", "elements"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(contents, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                         names=["host", "content", "elements"])
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,13 +173,13 @@ def templates_of(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05)
     """(host, templates): the hashes of each host's template elements.
 
     An element is a template if at least ``min_pages`` pages of its host and
-    ``min_share`` of them have it.  So a host has few templates, and counts
-    combine in each task before they are shuffled.
+    ``min_share`` of them have it.  Pages with the same main text count as one,
+    whatever surrounds it, so copies of a page don't make its text a template.
     """
     found = materialize(pages.select(host_key().alias("host"), "html").mapInArrow(
-        _page_elements, "host long, elements array<long>"), "page-elements")
-    sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    each = found.select("host", F.explode("elements").alias("element"))
+        _page_elements, "host long, content long, elements array<long>"), "page-elements")
+    sizes = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    each = found.select("host", "content", F.explode("elements").alias("element")).distinct()
     often = each.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     return often.join(sizes, "host").where(F.col("n") >= F.col("pages") * min_share).groupBy("host").agg(
         F.collect_list("element").alias("templates"))

@@ -294,6 +294,16 @@ def test_recurring_paragraphs_inside_articles_are_templates(spark):
     assert found == {i: f"Head {i}\nOwn text {i}\nPoint {i // 2}" for i in range(12)}
 
 
+def test_copies_of_a_page_are_no_templates(spark):
+    """Made-up pages: one text stored 15 times under changing menus, with and without an article, among 30 others."""
+    rows = [(i, f"http://{host}.example/{i}", f"<nav>menu {i}</nav><{tag}><p>{text}</p><div><p>More of it</p></div></{tag}>")
+            for host, tag in (("a", "article"), ("b", "div")) for i, text in enumerate(["Copied"] * 15)]
+    rows += [(i, f"http://{host}.example/{i}", f"<p>Other {i}</p>") for host in "ab" for i in range(15, 45)]
+    found = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 90
+    assert all(r["main_text"] == ("Copied\nMore of it" if r["page_id"] < 15 else f"Other {r['page_id']}") for r in found)
+
+
 def test_archives_return_what_was_written(spark):
     page = "é" * 700
     rows = [(1, "http://a/", page), (2, "http://b/\nx", page), (3, None, None), (4, "http://c/", "small"), (5, "http://d/", "small")]
