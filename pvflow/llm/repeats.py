@@ -8,7 +8,8 @@ short substrings, which depends on the string alone.  Neighbouring strings
 mostly share an anchor, so a text falls into runs of starts with one anchor.
 Equal strings have equal anchor hashes, and runs that meet by anchor hash are
 settled in two steps: runs with equal bytes all repeat the first of them; the
-first ones, where they differ, are compared string by string.
+first ones, where they differ, are compared string by string: in memory, or as
+rows of a table if an anchor has too many runs for one task.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ GRAM = 24
 SLICE = 2 << 20
 #: Runs that one task sorts at a time, and bytes of text for each of them.
 GROUP_RUNS = 1_000_000
+#: Runs of one anchor that are still compared in memory; each holds up to about 80 strings.
+COMMON_RUNS = 10_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -133,6 +136,25 @@ def _compare(length: int):
     return compare
 
 
+def _strings(docs: list[int], firsts: list[int], parts: list[bytes], length: int) -> pa.RecordBatch:
+    """The strings of these runs: hash, document, start, and whether the document has the same one further up."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    hashes = RangeHash(np.frombuffer(b"".join(parts), np.uint8))
+    counts = sizes - length + 1
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
+    string = hashes.ranges(at, at + length)
+    doc = np.repeat(np.array(docs, np.int64), counts)
+    start = np.repeat(np.array(firsts, np.int64), counts) + inside
+    order = np.lexsort((start, string, doc))
+    string, doc, start = string[order], doc[order], start[order]
+    lead = np.ones(len(string), bool)
+    lead[1:] = (string[1:] != string[:-1]) | (doc[1:] != doc[:-1])
+    head = np.maximum.accumulate(np.where(lead, np.arange(len(lead)), 0))
+    return pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), pa.array(doc), pa.array(start), pa.array(start != start[head])],
+                                      names=["string", "doc", "start", "again"])
+
+
 def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """(doc, first, last): ranges of places where a string starts that also starts earlier.
 
@@ -165,7 +187,11 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     settled = materialize(packed.groupBy("bucket").applyInArrow(
         _settle, "doc long, first long, last long, anchor long"), "runs")
     open_ = settled.where("anchor is not null")
-    buckets = max(1, math.ceil(open_.count() * length / 2 / GROUP_RUNS))
+    # A passage shared by many documents gives each of them a run of its own with the same anchor.
+    common = materialize(open_.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where(
+        F.col("runs") > COMMON_RUNS).select("anchor"), "common-anchors")
+    rare = open_.join(common, "anchor", "left_anti")
+    buckets = max(1, math.ceil(rare.count() * length / 2 / GROUP_RUNS))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,11 +201,38 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 names=["bucket", "doc", "first", "bytes"])
 
-    wanted = materialize(open_.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs")), "open-runs")
-    strings = docs.join(wanted, "doc").select("doc", "body", "runs").mapInArrow(
-        cut_runs, "bucket long, doc long, first long, bytes binary")
-    found = strings.groupBy("bucket").applyInArrow(_compare(length), "doc long, first long, last long")
-    return settled.where("anchor is null").select("doc", "first", "last").unionByName(found)
+    def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, firsts, parts, size = [], [], [], 0
+            for doc, body, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                body = body.as_py()
+                for r in own:
+                    docs.append(doc)
+                    firsts.append(r["first"])
+                    parts.append(body[r["first"]:r["last"] + length])
+                    size += len(parts[-1])
+                if size >= SLICE:
+                    yield _strings(docs, firsts, parts, length)
+                    docs, firsts, parts, size = [], [], [], 0
+            if parts:
+                yield _strings(docs, firsts, parts, length)
+
+    def with_bodies(runs: DataFrame, name: str) -> DataFrame:
+        wanted = materialize(runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs")), name)
+        return docs.join(wanted, "doc").select("doc", "body", "runs")
+
+    found = with_bodies(rare, "rare-runs").mapInArrow(cut_runs, "bucket long, doc long, first long, bytes binary").groupBy(
+        "bucket").applyInArrow(_compare(length), "doc long, first long, last long")
+    found = settled.where("anchor is null").select("doc", "first", "last").unionByName(found)
+    if common.isEmpty():
+        return found
+    strings = materialize(with_bodies(open_.join(common, "anchor", "left_semi"), "common-runs").mapInArrow(
+        open_strings, "string long, doc long, start long, again boolean"), "common-strings")
+    earliest = strings.groupBy("string").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where(
+        "earliest < latest").drop("latest")
+    later = strings.where("not again").join(earliest, "string").where("doc > earliest")
+    return found.unionByName(later.select("doc", "start").unionByName(strings.where("again").select("doc", "start")).select(
+        "doc", F.col("start").alias("first"), F.col("start").alias("last")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -158,7 +158,9 @@ def test_document_groups_equal_brute_force(docs, no_docs):
     assert jaccard_join.keep_one_per_group(docs).columns == docs.columns
 
 
-def test_long_repeats_equal_brute_force(spark, no_docs):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_long_repeats_equal_brute_force(spark, no_docs, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON_RUNS", common)
     rows = [(i, t) for i, t, *_ in made_up_rows() if i is not None][:-1]
     rows += [(2000, "ab" * 300), (2001, "x" * 99), (2002, "x" * 130)]
     seen = set()
@@ -175,6 +177,28 @@ def test_long_repeats_equal_brute_force(spark, no_docs):
     assert repeats.remove_repeats(no_docs).isEmpty()
 
 
+def test_passages_shared_by_many_never_meet_in_one_group(spark, monkeypatch):
+    """Made-up documents with one passage between words of their own, compared in memory and as rows."""
+    rnd = random.Random(4)
+    own = ["".join(rnd.choices("abcdefgh ", k=120)) for _ in range(600)]
+    passage = "".join(rnd.choices("klmnopqr ", k=200))
+    docs = spark.createDataFrame([(i, own[2 * i] + passage + own[2 * i + 1]) for i in range(300)], "doc_id long, text string")
+    together = {tuple(r) for r in repeats.remove_repeats(docs).collect()}
+    assert sum(r[2] >= 200 for r in together) == 299
+    compare = repeats._compare
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 50)
+    monkeypatch.setattr(repeats, "GROUP_RUNS", 10)  # so many groups that hardly any two anchors share one
+
+    def watched(length):
+        def checked(group):
+            assert group.num_rows <= 100
+            return compare(length)(group)
+        return checked
+
+    monkeypatch.setattr(repeats, "_compare", watched)
+    assert {tuple(r) for r in repeats.remove_repeats(docs).collect()} == together
+
+
 def distance(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
