@@ -208,32 +208,33 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 FEEDBACK_WEIGHTS = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
 
 
-def by_popularity(items: DataFrame) -> DataFrame:
-    """(place, item_id, iw): items numbered from 1 by falling engagement, ties by id.
+def by_popularity(items: DataFrame, *within: str) -> DataFrame:
+    """(*within, place, item_id, iw): items numbered from 1 by falling engagement, ties by id, for each value of ``within``.
 
     Ranges of the order are numbered on their own and then moved by the sizes of the ranges before them.
     """
-    ranges = items.select("item_id", "iw").repartitionByRange(F.desc("iw"), "item_id").withColumn(
+    ranges = items.select(*within, "item_id", "iw").repartitionByRange(*within, F.desc("iw"), "item_id").withColumn(
         "part", F.spark_partition_id()).checkpoint(eager=True)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    starts = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("k")).select(
-        "part", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("part").orderBy(F.desc("iw"), "item_id")
-    return ranges.withColumn("nth", F.row_number().over(inside)).join(starts, "part").select(
-        (F.col("start") + F.col("nth")).alias("place"), "item_id", "iw")
+    before = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy(*within, "part").agg(F.count(F.lit(1)).alias("k")).select(
+        *within, "part", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy(*within, "part").orderBy(F.desc("iw"), "item_id")
+    return ranges.withColumn("nth", F.row_number().over(inside)).join(starts, [*within, "part"]).select(
+        *within, (F.col("start") + F.col("nth")).alias("place"), "item_id", "iw")
 
 
-def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_category: int = 30) -> DataFrame:
+def recommend(events: DataFrame, n: int = 10) -> DataFrame:
     """(user_id, item_id, score, rank): n items per active user.
 
-    Candidates are the most engaged items of the user's favourite categories
-    plus the most engaged items overall.  A user who touched t items gets the
-    t + n most engaged ones, so n new ones are left if that many exist, and all
-    candidates together grow with the interactions.  Items the user already
+    Candidates are the most engaged items of every category the user engaged
+    with, plus the most engaged items overall.  A user who touched t items of a
+    category, or of all, gets the t + n most engaged ones there, so n new ones
+    are left if that many exist, and all candidates together grow with the
+    interactions.  Items the user already
     interacted with are excluded.  Scores
-    weight an item's engagement by the user's share in its category.  All
-    top-k steps are per-key ``row_number`` filters, which Spark limits per
-    task before shuffling.
+    weight an item's engagement by the user's share in its category.  The
+    final top n is a ``row_number`` filter, which Spark limits per task before
+    shuffling.
     """
     b = normalized_behavior("behavior")
     weight = F.lit(0.0)
@@ -247,13 +248,12 @@ def recommend(events: DataFrame, n: int = 10, top_categories: int = 3, per_categ
     uc = ui.groupBy("user_id", "cat").agg(F.sum("w").alias("cw"))
     user_total = Window.partitionBy("user_id")
     uc = uc.withColumn("share", F.col("cw") / F.sum("cw").over(user_total))
-    uc = uc.withColumn("r", F.row_number().over(user_total.orderBy(F.col("cw").desc(), F.col("cat")))).where(
-        F.col("r") <= top_categories)
-    items = ui.groupBy("item_id", "cat").agg(F.sum("w").alias("iw"), F.count(F.lit(1)).alias("users"))
-    by_cat = Window.partitionBy("cat").orderBy(F.col("iw").desc(), F.col("item_id"))
-    cat_top = items.withColumn("r", F.row_number().over(by_cat)).where(F.col("r") <= per_category)
+    items = ui.groupBy("item_id", "cat").agg(F.sum("w").alias("iw"))
     max_iw = items.agg(F.max("iw")).first()[0] or 1.0
-    from_cats = uc.join(cat_top.select("cat", "item_id", "iw"), "cat").select(
+    there = touched.groupBy("user_id", "cat").agg(F.count(F.lit(1)).alias("t"))
+    asked = uc.join(there, ["user_id", "cat"]).select(
+        "user_id", "cat", "share", F.explode(F.sequence(F.lit(1).cast("long"), F.col("t") + n)).alias("place"))
+    from_cats = asked.join(by_popularity(items, "cat"), ["cat", "place"]).select(
         "user_id", "item_id", (F.col("share") * F.col("iw") / F.lit(max_iw)).alias("score"))
     places = by_popularity(touched.groupBy("item_id").agg(F.sum("w").alias("iw")))
     wanted = touched.groupBy("user_id").agg(F.count_distinct("item_id").alias("t")).select(

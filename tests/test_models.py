@@ -85,6 +85,16 @@ def test_users_of_all_popular_items_still_get_new_ones(spark):
     assert got["clicks"] == {f"i{i:03}" for i in range(1, 11)}
 
 
+def test_recommendations_come_from_every_category_of_a_user(spark):
+    """Made-up events: a user of four categories who knows the 40 most viewed items of the last one."""
+    rows = [(f"u{u}", f"{c}{i:02}", c, "pv") for c in "abcd" for i in range(45) for u in range((400 if c == "d" else 50) - i)]
+    rows += [("fan", f"{c}{i:02}", c, "buy") for c in "abc" for i in range(45)] + [("fan", f"d{i:02}", "d", "pv") for i in range(40)]
+    rec = models.recommend(spark.createDataFrame(rows, "user_id string, item_id string, category_id string, behavior string"), n=5)
+    got = {r["item_id"]: r["score"] for r in rec.where("user_id = 'fan'").collect()}
+    assert set(got) == {f"d{i}" for i in range(40, 45)}
+    assert min(got.values()) > 0.02  # by the share of the category, not as items popular overall
+
+
 def test_forecast_learns_from_all_earlier_days(spark):
     """Made-up traffic that ended a month before the day in question."""
     hourly = spark.createDataFrame([("2024-01-01 05:00", 30), ("2024-01-02 05:00", 30), ("2024-02-09 05:00", 999)], "dt string, pv long")
