@@ -8,16 +8,14 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("behavior_topic", "install_log", "lookup_cells", "hourly_traffic", "text_lines")
-
-
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            path = os.path.join(folder, file, "*.parquet" if os.path.isdir(os.path.join(folder, file)) else "")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path.rstrip('/')}')")
     return con.execute(sql).df()
 
 
