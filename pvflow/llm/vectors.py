@@ -40,6 +40,7 @@ def score_in_blocks(queries: DataFrame, rows: DataFrame, key: str, score: Callab
     n_queries = -(-queries.count() // block_rows) or 1
 
     def blocks(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        df = df.toDF(*df.columns)  # columns of its own, as both tables may come from one
         return df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(count)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
