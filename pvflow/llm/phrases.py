@@ -15,11 +15,11 @@ themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +111,26 @@ class Marks:
         return self.table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
+def mix(value: np.ndarray) -> np.ndarray:
+    return (value ^ value >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A hash of every (not empty) word: its bytes, each times a random number for its place, summed and mixed."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset: words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], np.diff(offsets))
+    factors = np.random.default_rng(0).integers(1, 2**63, 1 << 10, np.uint64)
+    return mix(np.add.reduceat(data * factors[place % len(factors)], offsets[:-1] - offsets[0]))
+
+
 class Counter:
     """Counts the phrases of one shard, extending only marked ones."""
 
     def __init__(self, lang: str, shard: Shard, depth: int, marks: Marks, marked: int):
         text, self.words = shard.text()
         self.lang, self.marks, self.marked = lang, marks, marked
-        salt = lang.encode()
-        self.hashes = np.array([0, *(xxhash.xxh3_64_intdigest(w + b" " + salt) for w in self.words.to_pylist())], np.uint64)
+        self.hashes = np.concatenate([[np.uint64(0)], hash_words(self.words) ^ hash_words(pa.array([lang.encode()], pa.large_binary()))])
         if marked:  # Rare words end a piece, which keeps the index small.
             text[~np.concatenate([[True], marks.has(self.hashes[1:])])[text]] = BREAK
             text = text[np.concatenate([[True], (text[1:] != BREAK) | (text[:-1] != BREAK)])]
@@ -128,29 +140,27 @@ class Counter:
         """A hash of the ``length`` words from each place on; that of one word is the word's."""
         value = self.hashes[self.index.text[places]]
         for step in range(1, length):
-            value = (value ^ value >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + self.hashes[
-                self.index.text[places + step]]
+            value = mix(value) + self.hashes[self.index.text[places + step]]
         return value
 
-    def levels(self) -> Iterator[tuple[Phrases, np.ndarray]]:
-        """Phrases of each length up to the index's depth, and a place of each.
+    def levels(self) -> Iterator[Phrases]:
+        """Phrases of each length up to the index's depth.
 
         A phrase is left out if a part of it isn't marked, for parts of up to
         ``marked`` words.
         """
         found = self.index.words()
         while True:
-            places = self.index.places(found)
-            yield found, places
-            if found.length == self.index.depth:
+            yield found
+            length = found.length
+            if length == self.index.depth:
                 return
-            if found.length <= self.marked:
-                found = found.pick(self.marks.has(self.hash(places, found.length)))
-            before = found.length % 2 == 1
+            if length <= self.marked:
+                found = found.pick(self.marks.has(self.hash(found.place, length)))
+            before = (self.index.depth - length) % 2 == 1  # The last extension is by a word before.
             found = self.index.extend(found, before)
-            if found.length - 1 <= self.marked:  # The part that wasn't extended must be marked, too.
-                other = self.index.places(found) + (0 if before else 1)
-                found = found.pick(self.marks.has(self.hash(other, found.length - 1)))
+            if length <= self.marked:  # The other part of that length must be marked, too.
+                found = found.pick(self.marks.has(self.hash(found.place + (0 if before else 1), length)))
 
 
 def _hash_counter(length: int, marks):
@@ -158,8 +168,8 @@ def _hash_counter(length: int, marks):
         for lang, shard in shards(batches):
             if shard.size:
                 counter = Counter(lang, shard, length, marks.value, length - 1)
-                *_, (found, places) = counter.levels()
-                rows = pa.table({"place": marks.value.place(counter.hash(places, length)).astype(np.int64),
+                *_, found = counter.levels()
+                rows = pa.table({"place": marks.value.place(counter.hash(found.place, length)).astype(np.int64),
                                  "n": found.count.astype(np.int64)})
                 yield from rows.to_batches(OUT_ROWS)
 
@@ -173,9 +183,9 @@ def _phrase_counter(longest: int, marks):
                 continue
             yield _named(lang, pa.array([b""], pa.large_binary()), 0, np.array([shard.size]))
             counter = Counter(lang, shard, longest, marks.value, longest - 1)
-            for found, places in counter.levels():
-                for at in range(0, len(places), OUT_ROWS):
-                    own = places[at: at + OUT_ROWS]
+            for found in counter.levels():
+                for at in range(0, len(found.place), OUT_ROWS):
+                    own = found.place[at: at + OUT_ROWS]
                     words = [counter.words.take(pa.array(counter.index.text[own + i] - 1)) for i in range(found.length)]
                     phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
                     yield _named(lang, phrases, found.length, found.count[at: at + OUT_ROWS])
@@ -251,6 +261,11 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, contained:
     return scored.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
+def common_phrases_sql() -> str:
+    """A DuckDB statement of what ``common_phrases`` returns."""
+    return Path(__file__).with_name("common_phrases.sql").read_text()
+
+
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 best collocations of every language."""
     found = collocations(table(spark, data_dir, "documents")).withColumn("order", F.struct(-F.col("a"), "phrase"))

@@ -18,24 +18,30 @@ import numpy as np
 BREAK = 0
 
 
+def stable_order(key: np.ndarray, limit: int) -> np.ndarray:
+    """Places of ``key``, whose values lie below ``limit``, in ascending order of value, then of place."""
+    n = len(key)
+    if limit * n < 2**63:  # Sorting numbers is many times faster than sorting places by them.
+        return np.sort(key.astype(np.int64) * n + np.arange(n)) % max(n, 1)
+    return np.argsort(key, kind="stable")
+
+
 class Half:
     """Places of ``text`` sorted by their next ``depth`` words; extends phrases by the word before."""
 
     def __init__(self, text: np.ndarray, n_words: int, depth: int):
-        key, size = text.astype(np.int64), n_words
+        order, limit, rank = stable_order(text, n_words), n_words, text.astype(np.int64)
         for step in range(1, depth):
-            if size * n_words >= 2**63:
-                names, key = np.unique(key, return_inverse=True)
-                size = len(names)
-            key = key * n_words + np.roll(text, -step)
-            size *= n_words
-        self.order = np.argsort(key).astype(np.int32)
+            key = rank * n_words + np.roll(text, -step)
+            order = stable_order(key, limit * n_words)
+            key = key[order]
+            rank[order] = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
+            limit = len(text)
+        self.order = order.astype(np.int32)
         self.first = text[self.order]
-        before = text[self.order - 1]
         # Where the place before each sorted place stands in the same order: places keep their order per word.
-        by_word = np.sort(before.astype(np.int64) * len(text) + np.arange(len(text))) % len(text)
         self.previous = np.empty(len(text), np.int32)
-        self.previous[by_word] = np.arange(len(text), dtype=np.int32)
+        self.previous[stable_order(text[self.order - 1], n_words)] = np.arange(len(text), dtype=np.int32)
 
     def extend(self, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All extensions of the phrases with these intervals by one word before, ``BREAK`` included.
@@ -55,19 +61,20 @@ class Half:
 
 @dataclass
 class Phrases:
-    """Phrases of one length: their intervals in the forward and backward half, and how often they occur."""
+    """Phrases of one length: their intervals in both halves, how often they occur, and one place where they do."""
 
     length: int
     forward: np.ndarray
     backward: np.ndarray
     count: np.ndarray
+    place: np.ndarray
 
     def pick(self, keep: np.ndarray) -> Phrases:
-        return Phrases(self.length, self.forward[keep], self.backward[keep], self.count[keep])
+        return Phrases(self.length, self.forward[keep], self.backward[keep], self.count[keep], self.place[keep])
 
 
 class WordIndex:
-    """Both halves over one text; phrases up to ``depth`` words can be found."""
+    """Both halves over one text, each built when first used; phrases up to ``depth`` words can be found."""
 
     def __init__(self, text: np.ndarray, n_words: int, depth: int):
         self.text, self.n_words, self.depth = text, n_words, depth
@@ -84,22 +91,25 @@ class WordIndex:
         """All single words of the text."""
         count = np.bincount(self.text, minlength=self.n_words)
         start = np.cumsum(count) - count  # equal in both halves
+        place = np.zeros(self.n_words, np.int64)
+        place[self.text] = np.arange(len(self.text))
         word = np.flatnonzero(count[1:]) + 1
-        return Phrases(1, start[word], start[word], count[word])
+        return Phrases(1, start[word], start[word], count[word], place[word])
 
     def extend(self, phrases: Phrases, before: bool) -> Phrases:
         """All phrases that are one word longer, by a word before or by a word after."""
         half = self.forward if before else self.backward
         own, other = (phrases.forward, phrases.backward) if before else (phrases.backward, phrases.forward)
+        length = phrases.length + 1
         parent, word, start, count = half.extend(own, phrases.count)
         # In the other half, a phrase's interval is cut by the new word in ascending order.
-        order = np.argsort(parent, kind="stable")
+        order = stable_order(parent, len(own))
         cut = np.empty(len(order), np.int64)
         cut[order] = np.cumsum(count[order]) - count[order]
-        cut += other[parent] - (np.cumsum(phrases.count) - phrases.count)[parent]
-        longer = (start, cut) if before else (cut, start)
-        return Phrases(phrases.length + 1, *longer, count).pick(word != BREAK)
-
-    def places(self, phrases: Phrases) -> np.ndarray:
-        """Where in the text each phrase occurs once."""
-        return self.forward.order[phrases.forward]
+        cut += (other - (np.cumsum(phrases.count) - phrases.count))[parent]
+        place = half.order[start].astype(np.int64)
+        if before:
+            longer = Phrases(length, start, cut, count, place)
+        else:  # The other half reads the text backwards, from a phrase's last word.
+            longer = Phrases(length, cut, start, count, len(self.text) - place - length)
+        return longer.pick(word != BREAK)
