@@ -27,7 +27,7 @@ from pvflow.llm.common import materialize, require, table
 from pvflow.llm.vectors import top_rows
 from pvflow.llm.word_index import BREAK, Phrases, WordIndex
 
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 SLICE_BYTES = 1 << 22
 OUT_ROWS = 1 << 18
 BITMAP_BITS = 1 << 15  # of one bitmap of Spark's bitmap functions
