@@ -146,17 +146,17 @@ class Counter:
     def levels(self) -> Iterator[Phrases]:
         """Phrases of each length up to the index's depth.
 
-        A phrase is left out if a part of it isn't marked, for parts of up to
-        ``marked`` words.
+        A phrase is left out if it isn't marked or a part of it isn't, as far
+        as these have up to ``marked`` words.
         """
         found = self.index.words()
         while True:
-            yield found
             length = found.length
-            if length == self.index.depth:
-                return
             if length <= self.marked:
                 found = found.pick(self.marks.has(self.hash(found.place, length)))
+            yield found
+            if length == self.index.depth:
+                return
             before = (self.index.depth - length) % 2 == 1  # The last extension is by a word before.
             found = self.index.extend(found, before)
             if length <= self.marked:  # The other part of that length must be marked, too.
