@@ -1,6 +1,6 @@
 """Phrases that occur more often than their parts suggest, per language.
 
-Every task cuts its documents into shards of a few million words and indexes
+Every task cuts its documents into shards of half a million words and indexes
 each (``word_index``).  Phrases are counted by extending the index's intervals
 word by word, and the counts of all shards are summed.
 
@@ -27,7 +27,7 @@ from pvflow.llm.common import materialize, require, table
 from pvflow.llm.vectors import top_rows
 from pvflow.llm.word_index import BREAK, Phrases, WordIndex
 
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 SLICE_BYTES = 1 << 22
 OUT_ROWS = 1 << 18
 BITMAP_BITS = 1 << 15  # of one bitmap of Spark's bitmap functions
