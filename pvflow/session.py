@@ -18,8 +18,14 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "pvflow", master: str | None = None, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings these jobs expect."""
+def build_session(app_name: str = "pvflow", master: str | None = None, metastore: str | None = None,
+                  **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings these jobs expect.
+
+    With ``metastore``, table names outlive the session: they are kept in a
+    Hive metastore, either the one at this address (``thrift://...``) or one
+    embedded in the session that stores its data in this folder.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +40,12 @@ def build_session(app_name: str = "pvflow", master: str | None = None, **conf: s
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if metastore:
+        defaults["spark.sql.catalogImplementation"] = "hive"
+        if metastore.startswith("thrift://"):
+            defaults["spark.hadoop.hive.metastore.uris"] = metastore
+        else:
+            defaults["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:;databaseName={metastore};create=true"
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern; none if its folder is missing."""
+    fs, p = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def is_empty_or_missing(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return (not fs.exists(p)) or len(fs.listStatus(p)) == 0

@@ -8,12 +8,15 @@ dropped only on an explicit reset, and filled by position.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvflow.session import checkpoint_root
+from pvflow.sinks.markers import exists
 
 DEFAULT_DATABASE = "tmp"
 
@@ -87,6 +90,36 @@ def create_table(
     return name
 
 
+def save_name(spark: SparkSession, name: str, warehouse: str) -> None:
+    """Note in the warehouse folder what a table's name stands for now.
+
+    Only needed where the session's catalog ends with the session, that is
+    without a metastore (see ``build_session``).
+    """
+    ddl = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    noted = [(name, time.time_ns(), table_location(spark, name), ddl)]
+    spark.createDataFrame(noted, "name string, at long, location string, ddl string").coalesce(1).write.mode(
+        "append").parquet(f"{warehouse.rstrip('/')}/_names")
+
+
+def restore_names(spark: SparkSession, warehouse: str) -> list[str]:
+    """Make all names noted in a warehouse folder known to this session, as they stand now."""
+    folder = f"{warehouse.rstrip('/')}/_names"
+    if not exists(spark, folder):
+        return []
+    latest = spark.read.parquet(folder).groupBy("name").agg(F.max_by(F.struct("location", "ddl"), "at").alias("last"))
+    names = []
+    for row in latest.collect():  # a row per table
+        if table_exists(spark, row.name):
+            spark.sql(f"ALTER TABLE {row.name} SET LOCATION '{row.last.location}'")
+            spark.catalog.refreshTable(row.name)
+        else:
+            ensure_database(spark, row.name)
+            spark.sql(row.last.ddl)
+        names.append(row.name)
+    return names
+
+
 def insert_by_position(df: DataFrame, name: str) -> None:
     """``INSERT INTO name SELECT ...``: columns matched by position."""
     df.write.insertInto(name)
