@@ -14,6 +14,7 @@ from pvflow.functions.timefmt import day_label, hour_label
 from pvflow.plans import inputs
 from pvflow.plans.topic_sql import EVENTS_CTE
 from pvflow.session import checkpoint_root
+from pvflow.sources.synthetic import random_rows
 from pvflow.sources.topic import behavior_events, normalized_behavior
 
 # log2 of HLL buckets: 2^14 buckets give about 0.8% relative standard error.
@@ -88,3 +89,9 @@ def activity_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
 def user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approximate quantiles of events per user."""
     return activity_quantiles(behavior_events(inputs.topic(spark, data_dir), fields=("user_id",)))
+
+
+def synthetic_costs(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = 0) -> DataFrame:
+    """Random (user_id, cost) rows for load tests, as many as the topic has rows unless a number is given."""
+    rows = inputs.topic(spark, data_dir).count() if rows is None else rows
+    return random_rows(spark, rows, seed).select("user_id", "cost")

@@ -92,8 +92,8 @@ FEATURES = ("n_events", "n_pv", "n_cart", "n_fav", "n_buy", "n_other", "active_d
 
 
 def held_out(user: Column) -> Column:
-    """Users held out from training: MD5 of the user id starts with 'f'."""
-    return F.md5(user).startswith("f")
+    """About half of the users are held out from training: the MD5 of their id starts with '8' to 'f'."""
+    return F.md5(user) >= "8"
 
 
 def propensity_scores(events: DataFrame, cutoff: _dt.datetime) -> DataFrame:

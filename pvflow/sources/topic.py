@@ -49,7 +49,7 @@ PAYLOAD_FIELDS = ("user_id", "item_id", "category_id", "behavior")
 FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
 
-_CORRUPT = "_corrupt_record"
+_END = "~end"
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -104,21 +104,22 @@ def read_kafka_stream(
     return reader.load().select(*TOPIC_COLUMNS)
 
 
-def _payload_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
-    )
+def _end_mark() -> Column:
+    """A text that a record's payload can't hold by chance: the record's own id."""
+    return F.concat_ws("/", *RECORD_ID)
 
 
 def parse_payload(value: Column | str = "value", fields: Sequence[str] = PAYLOAD_FIELDS) -> Column:
-    """``from_json`` of the payload with the declared fields plus a corrupt flag."""
+    """``from_json`` of the payload and of a mark put behind it, as an array of two structs.
+
+    The parser stops after the first complete value and ignores what follows.
+    Only if the payload is exactly one JSON value does the mark come out second.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(
-        v.cast("string"),
-        _payload_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
+    item = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _END)])
+    marked = F.concat(F.lit("["), v.cast("string"), F.lit(f',{{"{_END}":"'), _end_mark(), F.lit('"}]'))
+    return F.from_json(marked, T.ArrayType(item), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 # Payload state codes, in the order of precedence used by de-duplication.
@@ -130,15 +131,8 @@ def payload_code(value: Column | str, parsed: Column) -> Column:
     """State code of a payload and its parse (see ``STATE_NAMES``)."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    # The parser stops after the first complete value.  Inside brackets, a
-    # payload with anything after its object is no array of one value.
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    malformed = (
-        ~F.is_valid_utf8(v)
-        | parsed.getField(_CORRUPT).isNotNull()
-        | ~text.rlike(r"^\s*\{")
-        | F.coalesce(values != 1, F.lit(True))
-    )
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField(_END) == _end_mark())
+    malformed = ~F.is_valid_utf8(v) | ~text.rlike(r"^\s*\{") | ~F.coalesce(whole, F.lit(False))
     return (
         F.when(v.isNull(), F.lit(NULL_VALUE))
         .when(F.length(v) == 0, F.lit(EMPTY_VALUE))
@@ -153,7 +147,7 @@ def with_payload(records: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) ->
     return df.select(
         "*",
         payload_code("value", F.col("_payload")).alias("payload_code"),
-        *[F.col("_payload").getField(f).alias(f) for f in fields],
+        *[F.get("_payload", F.lit(0)).getField(f).alias(f) for f in fields],
     ).drop("_payload")
 
 

@@ -477,5 +477,6 @@ def test_only_one_complete_json_object_is_valid(spark):
     bad = ["{'user_id': 'a'}", '{"user_id": NaN}', '{"user_id":"1"}{"user_id":"2"}', '{"user_id":"1"} junk}',
            '{"user_id":"1"},{"user_id":"2"}', '{"user_id":"1"},"x":{}}', '[{"user_id":"1"}]', "{bad"]
     df = spark.createDataFrame([(v.encode(),) for v in good + bad], "value binary")
-    codes = [r[0] for r in df.select(payload_code("value", parse_payload("value"))).collect()]
+    codes = [r[0] for r in df.selectExpr("value", "'t' AS topic", "0 AS partition", "0 AS offset").select(
+        payload_code("value", parse_payload("value"))).collect()]
     assert codes == [OK] * len(good) + [MALFORMED] * len(bad)

@@ -37,15 +37,13 @@ def test_propensity_holdout_auc(spark):
     assert got["score"].between(0, 1).all()
     import hashlib
 
-    held = got[[hashlib.md5(u.encode()).hexdigest().startswith("f") for u in got["user_id"]]]
+    held = got[[hashlib.md5(u.encode()).hexdigest() >= "8" for u in got["user_id"]]]
     counts = duck(d, EVENTS_CTE + "SELECT user_id, count(*) AS n FROM events WHERE user_id IS NOT NULL "
                   "AND ts < TIMESTAMP '2024-03-16' GROUP BY 1").set_index("user_id")["n"]
     a = auc(held["score"].tolist(), held["label"].tolist())
     base = auc([counts[u] for u in held["user_id"]], held["label"].tolist())
     assert a >= base - 0.02, (a, base)
-    # The held-out users are few (about 400, 40 buyers at this scale), so the
-    # absolute bar is checked on all users, whose AUC is far less noisy.
-    assert auc(got["score"].tolist(), got["label"].tolist()) >= 0.65
+    assert a >= 0.65
 
 
 def test_segments_are_a_fixed_point(spark):
