@@ -3,9 +3,11 @@
 A page is read into text blocks and the elements that hold them.  Elements
 whose content recurs on many pages of a host are its templates, wherever on the
 page they are: their hashes are counted per host in Spark, and they are deleted
-from every page that has them.  Of what is left, text that the page marks as
-menu, notice, advert, form or comment goes as well, and if some of the rest is
-in an article, only that stays.
+from every page that has them.  Two things that recur stay: a heading over the
+page's own text, and an article of which next to nothing would be left, as it
+is one of many near copies.  Of the rest, text that the page marks as menu,
+notice, advert, form or comment goes as well, and if some of it is in an
+article, only that stays.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template iframe svg textarea title".split())
 SKIPPED = RAW | frozenset("head nav footer aside form button select dialog menu".split())
-#: Words of a class, id or role that mark what is not the page's own text.
+#: Whole names of a class, id or role that mark what is not the page's own text.
 SKIPPED_MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disqus footer form gdpr masthead menu nav navbar navigation newsletter notice popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE = frozenset("html body main article".split())
 BLOCKS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption address article body center details div dl "
     "fieldset figure footer form header hr html main nav ol section summary table tbody tfoot thead tr ul aside".split())
@@ -39,12 +43,9 @@ BLOCKS = frozenset(
 MARKED, PLAIN, ARTICLE = range(3)
 
 
-def _skipped(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not in_article:
-        return True
+def _has_marks(attributes: str) -> bool:
     for found in MARKS.finditer(attributes) if "=" in attributes else ():
-        words = re.split(r"[^a-z0-9]+", next(g for g in found.groups(default=None) if g is not None).lower())
-        if not SKIPPED_MARKS.isdisjoint(words):
+        if not SKIPPED_MARKS.isdisjoint(next(g for g in found.groups(default=None) if g is not None).lower().split()):
             return True
     return False
 
@@ -58,6 +59,7 @@ def read_page(page: str) -> tuple[list[str], list[int], list[tuple[str, int, int
     elements: list[tuple[str, int, int]] = []
     open_: list[tuple[str, int]] = []
     skip, articles, at, n = 0, 0, 0, len(page)
+    by_name, had_article = False, False
 
     def end_block() -> None:
         found = aside if skip else parts
@@ -113,11 +115,17 @@ def read_page(page: str) -> tuple[list[str], list[int], list[tuple[str, int, int
                     break
                 if open_[i][0] in BLOCKS:
                     break
+        if skip and by_name and not had_article and tag in ("article", "main"):
+            skip = 0  # What holds the page's first article is no menu or advert, whatever its name.
         open_.append((tag, len(blocks)))
-        if not skip and _skipped(tag, token[3], articles > 0):
-            skip = len(open_)
-        elif not skip:
-            articles += tag in ("article", "main")
+        if not skip:
+            by_tag = tag in SKIPPED or tag == "header" and not articles
+            by_name = not by_tag and tag not in PAGE and _has_marks(token[3])
+            if by_tag or by_name:
+                skip = len(open_)
+            elif tag in ("article", "main"):
+                articles += 1
+                had_article = True
     end_block()
     close(0)
     end_block()
@@ -131,11 +139,33 @@ def element_hashes(blocks: list[str], elements: list[tuple[str, int, int]]) -> l
                            "big", signed=True) for tag, a, b in elements]
 
 
+def recurring(blocks: list[str], kinds: list[int], elements: list[tuple[str, int, int]], templates: Collection[int]) -> set[int]:
+    """The blocks of elements whose hashes are among ``templates``, without headings over blocks that stay."""
+    gone: set[int] = set()
+    headings = []
+    for digest, (tag, a, b) in zip(element_hashes(blocks, elements), elements):
+        if digest in templates:
+            if tag in HEADINGS:
+                headings.append(a)
+            else:
+                gone.update(range(a, b))
+    for i in sorted(headings, reverse=True):
+        if i + 1 == len(blocks) or i + 1 in gone or kinds[i + 1] != kinds[i]:
+            gone.add(i)
+    return gone
+
+
 def main_blocks(blocks: list[str], kinds: list[int], gone: Collection[int] = ()) -> list[str]:
-    """The page's own blocks among those not ``gone``: the article's if any are left, else all that aren't marked."""
-    left = [i for i, kind in enumerate(kinds) if kind != MARKED and i not in gone]
-    best = max((kinds[i] for i in left), default=PLAIN)
-    return [blocks[i] for i in left if kinds[i] == best]
+    """The page's own blocks among those not ``gone``: the article's if any are left, else all that aren't marked.
+
+    If less than a quarter of an article's text is left, but some, all of it stays.
+    """
+    article = [i for i, kind in enumerate(kinds) if kind == ARTICLE]
+    left = sum(len(blocks[i]) for i in article if i not in gone)
+    if 0 < 4 * left < sum(len(blocks[i]) for i in article):
+        return [blocks[i] for i in article]
+    kind = ARTICLE if left else PLAIN
+    return [block for i, block in enumerate(blocks) if kinds[i] == kind and i not in gone]
 
 
 def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +185,8 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, templates in zip(batch.column(1), batch.column(2)):
             blocks, kinds, elements = read_page(page.as_py() or "")
-            gone, known = set(), set(templates.as_py() or ())
-            if known:
-                for digest, (_, a, b) in zip(element_hashes(blocks, elements), elements):
-                    if digest in known:
-                        gone.update(range(a, b))
+            known = set(templates.as_py() or ())
+            gone = recurring(blocks, kinds, elements, known) if known else ()
             texts.append("\n".join(main_blocks(blocks, kinds, gone)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "main_text"])
 
@@ -193,11 +220,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     without text, give an empty string.  A null url counts as one host.
     """
     require(pages, ["url", "html"])
-    found = materialize(templates_of(pages, min_pages, min_share), "host-templates")
+    found = materialize(templates_of(pages, min_pages, min_share), "host-templates").toDF("__own_host", "__templates")
     kept = [c for c in pages.columns if c.lower() not in ("html", "main_text")]
     keyed = pages.withColumn("__host", host_key())
-    joined = keyed.join(found, keyed["__host"] == found["host"], "left").select(
-        F.struct(*[keyed[f"`{c}`"].alias(c) for c in kept]).alias("page"), "html", "templates")
+    joined = keyed.join(found, keyed["__host"] == found["__own_host"], "left").select(
+        F.struct(*[keyed[f"`{c}`"].alias(c) for c in kept]).alias("page"), "html", "__templates")
     schema = joined.select("page", F.col("html").alias("main_text")).schema
     out = joined.mapInArrow(_main_text, schema)
     return out.select(*[F.col("page").getField(c).alias(c) for c in kept], "main_text")

@@ -328,6 +328,24 @@ def test_copies_of_a_page_are_no_templates(spark):
     assert all(r["main_text"] == ("Copied\nMore of it" if r["page_id"] < 15 else f"Other {r['page_id']}") for r in found)
 
 
+def test_articles_survive_names_near_copies_and_common_headings(spark):
+    """Made-up pages of a host: odd class names, twelve near copies of an article, and a heading on every recipe."""
+    odd = ['<body class="home no-sidebar"><article class="post has-comments"><p>Text</article>',
+           '<div class="page menu"><article><p class="share-price">Text</article></div>',
+           '<main class=search><div id="related-work"><p>Text</div></main><div class=comments><article>me too</article></div>']
+    pages = [(f"<div>{i}</div>" + page, "Text") for i, page in enumerate(odd)]
+    story = [f"Part {k} of a long story that many pages tell in the same words" for k in range(5)]
+    pages += [(f"<article><h1>Edition {i}</h1><p>{'<p>'.join(story)}</article>", "\n".join([f"Edition {i}", *story])) for i in range(12)]
+    pages += [(f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>Flour and {i} eggs</article>",
+               f"Dish {i}\nIngredients\nFlour and {i} eggs") for i in range(60)]
+    df = spark.createDataFrame([("http://a.example/", page, want, 1) for page, want in pages],
+                               "url string, html string, want string, templates int")
+    found = html_extract.extract_main_text(df)
+    assert found.count() == len(pages) and found.columns == ["url", "want", "templates", "main_text"]
+    assert found.where("main_text != want").collect() == []
+    assert html_extract.extract_main_text(df.limit(0)).isEmpty()
+
+
 def test_archives_return_what_was_written(spark):
     page = "é" * 700
     rows = [(1, "http://a/", page), (2, "http://b/\nx", page), (3, None, None), (4, "http://c/", "small"), (5, "http://d/", "small")]
