@@ -1,7 +1,7 @@
 """Removing lines that an earlier line nearly equals.
 
 Two lines are near if at most ``edits`` insertions, deletions and replacements
-of bytes turn one into the other.  A line is cut into ``edits`` + 1 segments;
+of characters turn one into the other.  A line is cut into ``edits`` + 1 segments;
 a near line then holds one of them unchanged, at most ``edits`` places off.
 So every line is indexed by its segments and looks up the substrings, at the
 places and lengths that fit, of lines as long or a little shorter.  What meets
@@ -26,7 +26,7 @@ from pvflow.llm.rolling import RangeHash, mix
 GROUP_ENTRIES = 2_000_000
 
 
-def within_edits(a: bytes, b: bytes, edits: int) -> bool:
+def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` edits turn a into b.
 
     Bit k of each word stands for row column - edits + k of the table of
@@ -43,7 +43,7 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     a, b = a[:len(a) - same], b[:len(b) - same]
     if not b or len(a) <= edits:
         return len(a) <= edits
-    places: dict[int, int] = {}
+    places: dict[str, int] = {}
     for i, x in enumerate(a):
         places[x] = places.get(x, 0) | 1 << (i + edits)
     band = (1 << (2 * edits + 2)) - 1
@@ -66,7 +66,7 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
 
 
 def _segments(size: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(first, length) of each segment of lines of these sizes; the last ones are longer by a byte if need be."""
+    """(first, length) of each segment of lines of these sizes; the last ones are longer by one if need be."""
     parts = edits + 1
     short, longer = size // parts, size % parts
     cuts, at = [], np.zeros_like(size)
@@ -78,7 +78,7 @@ def _segments(size: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray
 
 
 def index_entries(data: np.ndarray, first: np.ndarray, size: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(key, line, lookup): entries of the lines at ``first`` with ``size`` bytes, and what they look up."""
+    """(key, line, lookup): entries of the lines at ``first`` with ``size`` characters, and what they look up."""
     hashes = RangeHash(data)
     lines = np.arange(len(first))
 
@@ -98,18 +98,23 @@ def index_entries(data: np.ndarray, first: np.ndarray, size: np.ndarray, edits:
                 yield key((first + at + shift)[fits], length[fits], i, whole[fits]), lines[fits], True
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def _grams(line: str) -> np.ndarray:
-    """The runs of three bytes in a line, repeated ones numbered, in ascending order."""
-    data = np.frombuffer(line.encode(), np.uint8).astype(np.int64)
-    grams = np.sort(data[:-2] << 16 | data[1:-1] << 8 | data[2:])
-    return np.sort(grams | (np.arange(len(grams)) - np.searchsorted(grams, grams)) << 24)
+    """Hashes of the runs of three characters in a line, repeated ones numbered, in ascending order."""
+    data = code_points(line).astype(np.uint64)
+    hashes = mix(mix(mix(data[:-2]) + data[1:-1]) + data[2:]) >> np.uint64(24)
+    grams = np.sort(hashes.astype(np.int64))
+    return np.sort(grams | (np.arange(len(grams)) - np.searchsorted(grams, grams)) << 40)
 
 
 def _alike(apart: DataFrame, edits: int) -> DataFrame:
     """(line, near): lines that aren't settled, with earlier ones that differ from the same head in a similar way.
 
     ``apart`` has head, line, doc, no, settled, text and head_text.  An edit
-    changes three byte runs of a line into three others.  So the differences
+    changes three runs of a line into three others.  So the differences
     of two near lines from a third one are equal but for ``room`` runs.  Each
     line is found by its rarest differences, as many as must hold a common
     one.  Lines with so few that they need none in common meet by their number.
@@ -149,24 +154,26 @@ def _alike(apart: DataFrame, edits: int) -> DataFrame:
         F.col("x_place.line").alias("line"), F.col("y_place.line").alias("near"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """(line, near): hashes of the distinct lines that an earlier line nearly equals, and one such line's hash.
 
     ``docs`` has a long ``doc`` and a string ``text`` without nulls.  Earlier
-    means a smaller doc, or a line further up.  Lines below ``min_bytes``
-    bytes are left out.
+    means a smaller doc, or a line further up.  Lines below ``min_chars``
+    characters are left out.
     """
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text")).where(F.octet_length("text") >= min_bytes)
-    lines = lines.select(F.xxhash64("text").alias("line"), "doc", "no", "text")
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text")).where(F.char_length("text") >= min_chars)
+    # Copies of a line count as one, at their first place.
+    lines = lines.groupBy("text").agg(F.min(F.struct("doc", "no")).alias("first"))
+    lines = materialize(lines.select(F.xxhash64("text").alias("line"), "first.doc", "first.no", "text"), "distinct-lines")
     n = lines.count()
     buckets = max(1, math.ceil(n * 4 * (edits + 1) / GROUP_ENTRIES))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.encode() for t in batch.column(3).to_pylist()]
+            texts = batch.column(3).to_pylist()
             size = np.fromiter(map(len, texts), np.int64, len(texts))
             own = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:3]]
-            found = list(index_entries(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(size) - size, size, edits))
+            found = list(index_entries(code_points("".join(texts)), np.cumsum(size) - size, size, edits))
             key, at = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
             lookup = np.concatenate([np.full(len(f[0]), f[2], np.uint8) for f in found])
             bucket = (key % np.uint64(buckets)).astype(np.int64)
@@ -200,13 +207,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> Data
     packed = lines.mapInArrow(entries, "bucket long, keys binary, lines binary, docs binary, nos binary, lookups binary")
     met = materialize(packed.groupBy("bucket").applyInArrow(
         meetings, "entry long, line long, doc long, no long, lookup boolean"), "line-index")
-    texts = lines.join(met.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]).select("line", "text")
+    texts = lines.join(met.select("line").distinct(), "line", "left_semi").select("line", "text")
     texts = materialize(texts, "line-texts")
 
     def near(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                good = [within_edits(x.encode(), y.encode(), edits) for x, y in zip(
+                good = [within_edits(x, y, edits) for x, y in zip(
                     batch.column(2).to_pylist(), batch.column(3).to_pylist())]
                 yield batch.select(["line", "near"]).filter(pa.array(good, pa.bool_()))
 
@@ -229,20 +236,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> Data
     return found.groupBy("line").agg(F.min("near").alias("near"))
 
 
-def dedup_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """(doc_id, n_lines, n_repeated, n_near, kept) for every row of ``docs`` (doc_id, text).
 
-    ``kept`` is the text without lines of ``min_bytes`` or more that equal an
-    earlier line (``n_repeated``) or are near one (``n_near``).  Shorter lines
-    stay.  Null texts are empty, null ids come first; rows that repeat an id
+    ``kept`` is the text without lines that equal an earlier line
+    (``n_repeated``) or, from ``min_chars`` characters on, are near one
+    (``n_near``).  Blank lines stay.  Null texts are empty, null ids come first; rows that repeat an id
     and text are one document and get the same result.
     """
     require(docs, ["doc_id", "text"])
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    near = materialize(repeated_lines(rows.select("doc", "text"), edits, min_bytes), "near-lines").select("line", F.lit(True).alias("near"))
+    near = materialize(repeated_lines(rows.select("doc", "text"), edits, min_chars), "near-lines").select("line", F.lit(True).alias("near"))
     lines = rows.select("doc", F.xxhash64("text").alias("of"), F.posexplode(F.split("text", "\n")).alias("no", "text")).where(
-        F.octet_length("text") >= min_bytes).select("doc", "of", "no", F.xxhash64("text").alias("line")).distinct()
+        F.col("text").rlike(r"\S")).select("doc", "of", "no", F.xxhash64("text").alias("line")).distinct()
     first = lines.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count(F.lit(1)).alias("n"))
     marks = first.join(near, "line", "left").where((F.col("n") > 1) | F.col("near"))
     gone = lines.join(marks, "line").withColumn("again", F.struct("doc", "no") != F.col("first")).where(

@@ -27,12 +27,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of any ranges of a byte array; equal bytes have equal hashes, wherever they lie."""
+    """64-bit hashes of any ranges of an array of bytes or code points; equal ranges have equal hashes, wherever they lie."""
 
     def __init__(self, data: np.ndarray):
         up, self._down = _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * up[:len(data)], dtype=np.uint64, out=self._sums[1:])
+        numbers = _BYTES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
+        np.cumsum(numbers * up[:len(data)], dtype=np.uint64, out=self._sums[1:])
 
     def ranges(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[first]) * self._down[first])

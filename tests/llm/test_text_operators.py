@@ -233,7 +233,7 @@ def test_groups_around_the_threshold_equal_brute_force(spark):
 
 def test_near_lines_equal_brute_force(spark, no_docs):
     rnd = random.Random(9)
-    lines = ["".join(rnd.choices("abc ", k=rnd.randint(18, 30))) for _ in range(25)]
+    lines = ["".join(rnd.choices("ab漢 ", k=rnd.randint(18, 30))) for _ in range(25)]
     for _ in range(120):
         line = list(rnd.choice(lines[:25]))
         for _ in range(rnd.randint(0, 4)):
@@ -242,15 +242,14 @@ def test_near_lines_equal_brute_force(spark, no_docs):
         lines.append("".join(line))
     rows = [(i, "\n".join(lines[i * 5:i * 5 + 5])) for i in range(29)] + [(90, None), (91, "")]
     found = {r["doc_id"]: r["kept"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    before: list[bytes] = []
+    before: list[str] = []
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            b = line.encode()
-            if len(b) < 20 or all(distance(b, x) > 2 for x in before if abs(len(x) - len(b)) <= 2):
+            near = len(line) >= 20 and any(distance(line, x) <= 2 for x in before if len(x) >= 20 and abs(len(x) - len(line)) <= 2)
+            if not line.strip() or not (near or line in before):
                 kept.append(line)
-            if len(b) >= 20:
-                before.append(b)
+            before.append(line)
         assert found[i] == "\n".join(kept)
     assert line_dedup.dedup_lines(no_docs).isEmpty()
 
@@ -279,7 +278,7 @@ def test_lines_that_differ_from_a_common_one_in_a_word_equal_brute_force(spark):
     for line, h in zip(lines, hashes):
         first.setdefault(line, h)
     order = list(first)
-    want = {first[x] for i, x in enumerate(order) if any(distance(x.encode(), y.encode()) <= 2 for y in order[:i])}
+    want = {first[x] for i, x in enumerate(order) if any(distance(x, y) <= 2 for y in order[:i])}
     assert found == want
     assert 20 < len(want) < len(order) - 20
 
