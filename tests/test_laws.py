@@ -480,3 +480,15 @@ def test_only_one_complete_json_object_is_valid(spark):
     codes = [r[0] for r in df.selectExpr("value", "'t' AS topic", "0 AS partition", "0 AS offset").select(
         payload_code("value", parse_payload("value"))).collect()]
     assert codes == [OK] * len(good) + [MALFORMED] * len(bad)
+
+
+def test_expiring_counts_lie_where_every_executor_can_write(spark):
+    from pvflow.plans import streams
+
+    # Made-up records.
+    base = scratch_path(spark, "expiry_table")
+    topic_rows(spark, [rec(b'{"user_id": "a"}', H(1, 10), 0), rec(b'{"user_id": "b"}', H(1, 20), 1)]).write.parquet(
+        base + "/behavior_topic.parquet")
+    got = streams.hourly_pvuv_state_expiry(spark, base)
+    assert [tuple(r) for r in got.collect()] == [("2024-01-01 01:00", 2, 2)]
+    assert got.inputFiles()  # files in shared storage, not a database inside one process
