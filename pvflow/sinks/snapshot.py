@@ -42,6 +42,10 @@ class KeyedSnapshotTable:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
             self.spark.sql(f"CREATE TABLE {self.name} ({ddl}) USING parquet LOCATION '{location}'")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows`` (one row per key)."""
+        self._publish(rows)
+
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of the given keys (one row per key) and keep the rest."""
         kept = self.read().join(rows.select(*self.key), self.key, "left_anti")

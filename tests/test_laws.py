@@ -492,3 +492,29 @@ def test_expiring_counts_lie_where_every_executor_can_write(spark):
     got = streams.hourly_pvuv_state_expiry(spark, base)
     assert [tuple(r) for r in got.collect()] == [("2024-01-01 01:00", 2, 2)]
     assert got.inputFiles()  # files in shared storage, not a database inside one process
+
+
+def test_sliding_windows_keep_little_state_and_take_late_events(spark):
+    from pvflow.plans.streams import SLIDING_SCHEMA
+    from pvflow.sinks.snapshot import KeyedSnapshotTable
+    from pvflow.sources.topic import read_topic_stream
+    from pvflow.streaming import jobs
+
+    # Made-up records: the second portion repeats one and adds a late one.
+    first = [rec(b'{"user_id": "a"}', H(10, 2), 0), rec(b'{"user_id": "a"}', H(10, 31), 1), rec(b'{}', H(10, 31), 2)]
+    late = [first[0], rec(b'{"user_id": "b"}', H(9, 59, 59, 999), 3), rec(b'{"user_id": "a"}', H(9, 10), 4)]
+    base = scratch_path(spark, "sliding")
+    sink = KeyedSnapshotTable(spark, "tmp.sliding_" + base[-6:], base + "/table", ["window_start"], SLIDING_SCHEMA)
+    for part in (first, late):
+        topic_rows(spark, part).write.mode("append").parquet(base + "/feed")
+        q = jobs.run_sliding_pvuv(read_topic_stream(spark, base + "/feed"), sink, base + "/c")
+    want = {}
+    for _, value, _, _, offset, t, _ in {r[4]: r for r in first + late}.values():
+        slot = int(t.timestamp()) // 300 * 300
+        for start in range(slot - 3300, slot + 1, 300):
+            want.setdefault(start, []).append(value)
+    rows = sink.read().selectExpr("unix_seconds(window_start)", "unix_seconds(window_end)", "pv", "uv").collect()
+    assert {tuple(r) for r in rows} == {(s, s + 3600, len(v), len(set(v) - {b"{}"})) for s, v in want.items()}
+    assert len(rows) == len(want)
+    # Five record ids, four slides with events, and a few rows of marks; not one row per user and window.
+    assert sum(op.numRowsTotal for op in q.lastProgress.stateOperators) <= 15
