@@ -74,17 +74,25 @@ def user_features(events: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """Per user with events before ``cutoff``: behaviour counts, activity and recency."""
     before = events.where(F.col("ts") < F.lit(cutoff))
     cut_s = int(cutoff.timestamp())
-    return before.groupBy("user_id").agg(
+    # Items and days are counted apart: two distinct counts in one aggregate copy every event for each of them.
+    per_item = before.groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         *_kind_counts(),
-        F.count_distinct(day_label("ts")).alias("active_days"),
-        F.count_distinct("item_id").alias("n_items"),
-        ((F.lit(cut_s) - F.max(F.unix_seconds("ts"))) / 3600.0).alias("hours_since_last"),
+        F.max(F.unix_seconds("ts")).alias("last_s"),
         F.count(F.when(F.col("ts") >= F.lit(cutoff - _dt.timedelta(days=2)), 1)).alias("n_2d"),
         F.count(F.when(F.col("ts") >= F.lit(cutoff - _dt.timedelta(days=7)), 1)).alias("n_7d"),
         F.count(F.when((normalized_behavior("behavior") == "buy")
                        & (F.col("ts") >= F.lit(cutoff - _dt.timedelta(days=2))), 1)).alias("n_buy_recent"),
     )
+    counts = ("n_events", *[f"n_{k}" for k in KINDS], "n_other", "n_2d", "n_7d", "n_buy_recent")
+    per_user = per_item.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count("item_id").alias("n_items"),
+        ((F.lit(cut_s) - F.max("last_s")) / 3600.0).alias("hours_since_last"),
+    )
+    days = before.select(F.col("user_id").alias("_user"), day_label("ts").alias("_day")).distinct().groupBy("_user").agg(
+        F.count("_day").alias("active_days"))
+    return per_user.join(days, F.col("user_id").eqNullSafe(F.col("_user"))).drop("_user")
 
 
 FEATURES = ("n_events", "n_pv", "n_cart", "n_fav", "n_buy", "n_other", "active_days", "n_items",
@@ -127,7 +135,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2024-
     """Each user's chance of buying in the last two days, from earlier behaviour."""
     checkpoint_root(spark)
     c = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
-    ev = _events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = _events(spark, data_dir, ("user_id", "item_id", "behavior")).where(F.col("user_id").isNotNull())
     return propensity_scores(ev, c)
 
 

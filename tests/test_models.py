@@ -106,3 +106,19 @@ def test_few_behaviour_mixes_give_as_many_segments(spark):
     df = spark.createDataFrame([(f"u{i}", *mixes[i % 3]) for i in range(12)], ["user_id", *models.SHARES])
     got = models.segment_users(df).collect()
     assert len(got) == 12 and {r["segment"] for r in got} == {0, 1, 2} and all(r["distance"] == 0 for r in got)
+
+
+def test_user_features_count_items_and_days_without_copying_events(spark):
+    """Made-up events of two users; one has an event without an item, one event lies after the cutoff."""
+    import datetime as dt
+
+    def at(day, hour):
+        return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    rows = [("a", "i1", "pv", at(1, 5)), ("a", "i1", " BUY ", at(9, 5)), ("a", "i2", "pv", at(9, 22)), ("a", None, None, at(9, 23)),
+            ("b", "i1", "cart", at(4, 0)), ("b", "i3", "pv", at(10, 0))]
+    events = spark.createDataFrame(rows, "user_id string, item_id string, behavior string, ts timestamp")
+    feats = models.user_features(events, at(10, 0))
+    assert "Expand" not in feats._jdf.queryExecution().toString()
+    got = {r["user_id"]: [r[c] for c in models.FEATURES] for r in feats.collect()}
+    assert got == {"a": [4, 2, 0, 0, 1, 1, 2, 2, 1.0, 3, 3, 1], "b": [1, 0, 1, 0, 0, 0, 1, 1, 144.0, 0, 1, 0]}
