@@ -231,6 +231,34 @@ def by_popularity(items: DataFrame, *within: str) -> DataFrame:
         *within, (F.col("start") + F.col("nth")).alias("place"), "item_id", "iw")
 
 
+# Neighbouring places of a popularity list travel in one row of this many.
+LIST_ROW = 32
+# So many rows of the list of all items, which every user asks for, go to all tasks.
+HEAD_ROWS = 32
+# Users with more touched items than this have their candidates dealt over several tasks.
+BUSY_ITEMS = 100_000
+# About so many candidates are unpacked by one task, to rank them in memory.
+TASK_CANDIDATES = 1_000_000
+
+
+def _listed(places: DataFrame, *within: str) -> DataFrame:
+    """(*within, block, listed): popularity lists with LIST_ROW neighbouring places in a row."""
+    return places.groupBy(*within, F.floor((F.col("place") - 1) / LIST_ROW).alias("block")).agg(
+        F.collect_list(F.struct("place", "item_id", "iw")).alias("listed"))
+
+
+def _asked(reach: Column) -> Column:
+    """One row for each block of a popularity list that holds places up to ``reach``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.floor((reach - 1) / LIST_ROW)))
+
+
+def _found(asked: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """(user_id, share, items): the items up to the place that each user asks for."""
+    within = F.filter("listed", lambda x: x["place"] <= F.col("reach"))
+    return asked.join(listed, [*keys, "block"]).select(
+        "user_id", "share", F.transform(within, lambda x: F.struct(x["item_id"], x["iw"])).alias("items"))
+
+
 def recommend(events: DataFrame, n: int = 10) -> DataFrame:
     """(user_id, item_id, score, rank): n items per active user.
 
@@ -240,9 +268,10 @@ def recommend(events: DataFrame, n: int = 10) -> DataFrame:
     are left if that many exist, and all candidates together grow with the
     interactions.  Items the user already
     interacted with are excluded.  Scores
-    weight an item's engagement by the user's share in its category.  The
-    final top n is a ``row_number`` filter, which Spark limits per task before
-    shuffling.
+    weight an item's engagement by the user's share in its category.
+
+    Candidates are shuffled once, packed into one row per user and stretch of
+    a list, and are unpacked where all of a user's rows meet.
     """
     b = normalized_behavior("behavior")
     weight = F.lit(0.0)
@@ -252,26 +281,35 @@ def recommend(events: DataFrame, n: int = 10) -> DataFrame:
         "user_id", "item_id", F.coalesce("category_id", F.lit("")).alias("cat"), weight.alias("w"))
     # Every (user, item, category) touched, with its feedback weight; materialised once.
     touched = fb.groupBy("user_id", "item_id", "cat").agg(F.sum("w").alias("w")).checkpoint(eager=True)
-    ui = touched.where(F.col("w") > 0)
-    uc = ui.groupBy("user_id", "cat").agg(F.sum("w").alias("cw"))
-    user_total = Window.partitionBy("user_id")
-    uc = uc.withColumn("share", F.col("cw") / F.sum("cw").over(user_total))
-    items = ui.groupBy("item_id", "cat").agg(F.sum("w").alias("iw"))
+    items = touched.where(F.col("w") > 0).groupBy("item_id", "cat").agg(F.sum("w").alias("iw"))
     max_iw = items.agg(F.max("iw")).first()[0] or 1.0
-    there = touched.groupBy("user_id", "cat").agg(F.count(F.lit(1)).alias("t"))
-    asked = uc.join(there, ["user_id", "cat"]).select(
-        "user_id", "cat", "share", F.explode(F.sequence(F.lit(1).cast("long"), F.col("t") + n)).alias("place"))
-    from_cats = asked.join(by_popularity(items, "cat"), ["cat", "place"]).select(
-        "user_id", "item_id", (F.col("share") * F.col("iw") / F.lit(max_iw)).alias("score"))
-    places = by_popularity(touched.groupBy("item_id").agg(F.sum("w").alias("iw")))
-    wanted = touched.groupBy("user_id").agg(F.count_distinct("item_id").alias("t")).select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("t") + n)).alias("place"))
-    from_all = wanted.join(places, "place").select(
-        "user_id", "item_id", (F.lit(0.01) * F.col("iw") / F.lit(max_iw)).alias("score"))
-    cands = from_cats.unionByName(from_all).groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    fresh = cands.join(touched.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    user_total = Window.partitionBy("user_id")
+    uc = touched.groupBy("user_id", "cat").agg(F.sum("w").alias("cw"), F.count(F.lit(1)).alias("t")).where(F.col("cw") > 0)
+    asked = uc.select("user_id", "cat", (F.col("cw") / F.sum("cw").over(user_total)).alias("share"), (F.col("t") + n).alias("reach"))
+    from_cats = _found(asked.withColumn("block", _asked(F.col("reach"))), _listed(by_popularity(items, "cat"), "cat"), "cat")
+
+    users = touched.groupBy("user_id").agg(F.count(F.lit(1)).alias("t"))
+    wanted = users.select("user_id", F.lit(0.01).alias("share"), (F.col("t") + n).alias("reach"), _asked(F.col("t") + n).alias("block"))
+    overall = _listed(by_popularity(touched.groupBy("item_id").agg(F.sum("w").alias("iw"))))
+    head = F.col("block") < HEAD_ROWS
+    from_all = _found(wanted.where(head), F.broadcast(overall.where(head))).unionByName(
+        _found(wanted.where(~head), overall.where(~head)))
+
+    # Touched items come along without an engagement.
+    known = touched.select("user_id", F.lit(None).cast("double").alias("share"),
+                           F.array(F.struct("item_id", F.lit(None).cast("double").alias("iw"))).alias("items"))
+    busy = users.where(F.col("t") > BUSY_ITEMS).select("user_id", F.lit(True).alias("busy"))
+    packed = from_cats.unionByName(from_all).unionByName(known).join(F.broadcast(busy), "user_id", "left")
+    packed = packed.select("user_id", "share", "busy", F.explode(
+        F.when(F.col("busy"), F.transform("items", lambda x: F.array(x))).otherwise(F.array("items"))).alias("items"))
+    hand = F.when(F.col("busy"), F.pmod(F.xxhash64(F.col("items")[0]["item_id"]), F.lit(64))).otherwise(F.lit(0))
+    tasks = 1 + touched.count() * (n + 2) // TASK_CANDIDATES
+    met = packed.select("user_id", "share", "items", hand.alias("hand")).repartition(tasks, "user_id", "hand")
+    cands = met.select("user_id", "hand", "share", F.inline("items")).groupBy("user_id", "hand", "item_id").agg(
+        F.max(F.col("share") * F.col("iw") / F.lit(max_iw)).alias("score"), F.bool_or(F.col("iw").isNull()).alias("known"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return cands.where(~F.col("known")).select("user_id", "item_id", "score").withColumn("rank", F.row_number().over(w)).where(
+        F.col("rank") <= n)
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

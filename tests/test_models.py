@@ -93,6 +93,37 @@ def test_recommendations_come_from_every_category_of_a_user(spark):
     assert min(got.values()) > 0.02  # by the share of the category, not as items popular overall
 
 
+def shuffled_rows(node) -> int:
+    """Rows that an executed plan wrote to its shuffles."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().length()))
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark):
+    """Made-up events: 400 users who each viewed one item in each of six categories of 40 items."""
+    rows = [(f"u{u}", f"{c}{(u * 7 + i) % 40:02}", c, "pv") for u in range(400) for i, c in enumerate("abcdef")]
+    rec = models.recommend(spark.createDataFrame(rows, "user_id string, item_id string, category_id string, behavior string"))
+    assert len(rec.collect()) == 4000
+    # 400 users have 400 * (6 * 11 + 16) candidates, of which 4,000 are returned.
+    assert 4000 < shuffled_rows(rec._jdf.queryExecution().executedPlan()) < 400 * 6 * 11
+
+
+def test_busy_users_get_the_same_recommendations(spark, monkeypatch):
+    """Made-up events of users who touched from 1 to 60 items, some under two categories."""
+    rows = [(f"u{u:02}", f"i{(i * i + u) % 90:02}", "abc"[(i + u % 2) % 3], ("pv", "buy", "click")[(i + u) % 3])
+            for u in range(60) for i in range(u + 1)]
+    events = spark.createDataFrame(rows, "user_id string, item_id string, category_id string, behavior string")
+    want = sorted(map(tuple, models.recommend(events).collect()))
+    for name, value in (("BUSY_ITEMS", 20), ("LIST_ROW", 4), ("HEAD_ROWS", 2)):
+        monkeypatch.setattr(models, name, value)
+    assert len(want) == 600 and sorted(map(tuple, models.recommend(events).collect())) == want
+
+
 def test_forecast_learns_from_all_earlier_days(spark):
     """Made-up traffic that ended a month before the day in question."""
     hourly = spark.createDataFrame([("2024-01-01 05:00", 30), ("2024-01-02 05:00", 30), ("2024-02-09 05:00", 999)], "dt string, pv long")
