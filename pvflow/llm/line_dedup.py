@@ -14,12 +14,14 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pvflow.llm.common import materialize, require
+from pvflow.llm.phrases import Marks
 from pvflow.llm.rolling import RangeHash, mix
 
 #: Index entries that one task sorts at a time.
@@ -94,6 +96,8 @@ def index_entries(data: np.ndarray, first: np.ndarray, size: np.ndarray, edits:
             for shift in range(-edits, edits + 1):
                 if abs(shift) + abs(less - shift) > edits or abs(shift) > i or abs(less - shift) > edits - i:
                     continue
+                if less == shift == 0:  # The line's own entry, which is there already.
+                    continue
                 fits = (at + shift >= 0) & (at + shift + length <= size) & (length > 0)
                 yield key((first + at + shift)[fits], length[fits], i, whole[fits]), lines[fits], True
 
@@ -154,6 +158,25 @@ def _alike(apart: DataFrame, edits: int) -> DataFrame:
         F.col("x_place.line").alias("line"), F.col("y_place.line").alias("near"))
 
 
+def marked(rows: DataFrame, lines: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """The rows whose ``line`` is among ``lines``, and a few others, found without shuffling ``rows``.
+
+    A table of ``bits`` bits, a multiple of 32,768, marks the places of the lines' hashes.  If it
+    is too small for them, more other rows stay.
+    """
+    marks = Marks(bits)
+    marks.add(lines.select((F.shiftrightunsigned("line", 8) % bits).alias("place"), F.lit(1).alias("n")), 1)
+    # Only the bits are broadcast: executors need no copy of this package to read them.
+    table = rows.sparkSession.sparkContext.broadcast(marks.table)
+
+    @F.pandas_udf("boolean")
+    def has(line: pd.Series) -> pd.Series:
+        place = (line.to_numpy().view(np.uint64) >> np.uint64(8)) % np.uint64(bits)
+        return pd.Series(table.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1)
+
+    return rows.where(has("line"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """(line, near): hashes of the distinct lines that an earlier line nearly equals, and one such line's hash.
 
@@ -161,54 +184,48 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     means a smaller doc, or a line further up.  Lines below ``min_chars``
     characters are left out.
     """
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text")).where(F.char_length("text") >= min_chars)
-    # Copies of a line count as one, at their first place.
-    lines = lines.groupBy("text").agg(F.min(F.struct("doc", "no")).alias("first"))
-    lines = materialize(lines.select(F.xxhash64("text").alias("line"), "first.doc", "first.no", "text"), "distinct-lines")
-    n = lines.count()
-    buckets = max(1, math.ceil(n * 4 * (edits + 1) / GROUP_ENTRIES))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text")).where(
+        F.char_length("text") >= min_chars).withColumn("line", F.xxhash64("text"))
+    buckets = max(1, math.ceil(lines.count() * 4 * (edits + 1) / GROUP_ENTRIES))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(3).to_pylist()
+            # Copies of a line have the same entries; one of them will do.
+            line, one = np.unique(batch.column(0).to_numpy(), return_index=True)
+            texts = batch.column(1).take(pa.array(one)).to_pylist()
             size = np.fromiter(map(len, texts), np.int64, len(texts))
-            own = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:3]]
             found = list(index_entries(code_points("".join(texts)), np.cumsum(size) - size, size, edits))
-            key, at = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-            lookup = np.concatenate([np.full(len(f[0]), f[2], np.uint8) for f in found])
-            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            # The last bit of a key tells what is looked up from what is indexed.
+            key = np.concatenate([f[0] >> np.uint64(1) << np.uint64(1) | np.uint64(f[2]) for f in found])
+            at = np.concatenate([f[1] for f in found])
+            bucket = ((key >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
             ends = [*cuts[1:], len(order)]
-            columns = [key, own[0][at], own[1][at], own[2][at].astype(np.int32), lookup]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[order][cuts], pa.int64()),
-                 *[pa.array([c[order[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in columns]],
-                names=["bucket", "keys", "lines", "docs", "nos", "lookups"])
+                 *[pa.array([c[order[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in (key, line[at])]],
+                names=["bucket", "keys", "lines"])
 
     def meetings(group: pa.Table) -> pa.Table:
-        """For each key that different lines share: the lines, in the order of their first places."""
-        key, line, doc, no, lookup = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (
-            ("keys", np.uint64), ("lines", np.int64), ("docs", np.int64), ("nos", np.int32), ("lookups", np.uint8)))
-        order = np.lexsort((no, doc, lookup, line, key))
-        key, line, doc, no, lookup = (c[order] for c in (key, line, doc, no, lookup))
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1]) | (lookup[1:] != lookup[:-1])
-        key, line, doc, no, lookup = (c[new] for c in (key, line, doc, no, lookup))
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, int)
-        sizes = np.diff(starts, append=len(key))
-        indexed = np.add.reduceat((lookup == 0).astype(int), starts) if len(key) else np.empty(0, int)
-        differ = np.array([], bool) if not len(key) else (
-            np.maximum.reduceat(line, starts) != np.minimum.reduceat(line, starts))
-        keep = np.repeat((indexed > 0) & (sizes > indexed) & differ, sizes)
-        return pa.table({"entry": key.view(np.int64)[keep], "line": line[keep], "doc": doc[keep],
-                         "no": no.astype(np.int64)[keep], "lookup": lookup[keep].astype(bool)})
-
-    packed = lines.mapInArrow(entries, "bucket long, keys binary, lines binary, docs binary, nos binary, lookups binary")
-    met = materialize(packed.groupBy("bucket").applyInArrow(
-        meetings, "entry long, line long, doc long, no long, lookup boolean"), "line-index")
-    texts = lines.join(met.select("line").distinct(), "line", "left_semi").select("line", "text")
-    texts = materialize(texts, "line-texts")
+        """For each key that different lines share, and one of them is indexed by: the lines."""
+        key, line = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("lines", np.int64)))
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
+        entry = key >> np.uint64(1)
+        starts = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])) if len(key) else np.empty(0, int)
+        keep = np.zeros(len(key), bool)
+        if len(key):
+            differ = np.maximum.reduceat(line, starts) != np.minimum.reduceat(line, starts)
+            keep = np.repeat(differ & (key[starts] & np.uint64(1) == 0), np.diff(starts, append=len(key)))
+        return pa.table({"entry": entry.view(np.int64)[keep], "line": line[keep]})
+
+    packed = lines.select("line", "text").mapInArrow(entries, "bucket long, keys binary, lines binary")
+    met = materialize(packed.groupBy("bucket").applyInArrow(meetings, "entry long, line long").distinct(), "line-index")
+    # Few lines meet others, so only their texts are dealt out, each once and with its first place.
+    texts = marked(lines, met.select("line").distinct()).groupBy("line").agg(F.min(F.struct("doc", "no", "text")).alias("first"))
+    texts = materialize(texts.select("line", "first.*"), "line-texts")
+    met = met.join(texts.select("line", "doc", F.col("no").cast("long").alias("no")), "line")
 
     def near(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +234,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
                     batch.column(2).to_pylist(), batch.column(3).to_pylist())]
                 yield batch.select(["line", "near"]).filter(pa.array(good, pa.bool_()))
 
-        other = texts.select(F.col("line").alias("near"), F.col("text").alias("near_text"))
-        return pairs.join(texts, "line").join(other, "near").select("line", "near", "text", "near_text").mapInArrow(
+        own = texts.select("line", "text")
+        other = own.select(F.col("line").alias("near"), F.col("text").alias("near_text"))
+        return pairs.join(own, "line").join(other, "near").select("line", "near", "text", "near_text").mapInArrow(
             check, "line long, near long")
 
     # First against the earliest line of each entry: that settles most lines of large groups.
@@ -230,7 +248,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     known = placed.join(settled.select("line", F.lit(True).alias("settled")).distinct(), "line", "left").withColumn(
         "settled", F.coalesce("settled", F.lit(False)))
     unclear = known.groupBy("head").agg(F.count(F.lit(1)).alias("n"), F.bool_and("settled").alias("all")).where("n > 1 and not all")
-    apart = known.join(unclear, "head", "left_semi").join(texts, "line").join(
+    apart = known.join(unclear, "head", "left_semi").join(texts.select("line", "text"), "line").join(
         texts.select(F.col("line").alias("head"), F.col("text").alias("head_text")), "head")
     found = settled.unionByName(near(_alike(apart, edits).select("line", "near").distinct()))
     return found.groupBy("line").agg(F.min("near").alias("near"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -283,6 +284,17 @@ def test_lines_that_differ_from_a_common_one_in_a_word_equal_brute_force(spark):
     assert 20 < len(want) < len(order) - 20
 
 
+def test_texts_of_lines_that_meet_no_other_are_not_written(spark):
+    """Made-up lines of random letters, and one pair of near ones."""
+    rnd = random.Random(3)
+    lines = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=2000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[5] + "e"])), "doc long, text string")
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert line_dedup.repeated_lines(docs).count() == 1
+    assert sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before if f.is_file()) < 100_000
+
+
 def test_language_of_unseen_texts(spark, no_docs):
     words = {"de": "der die und nicht schön über haus straße", "en": "the and with this house road which there",
              "fr": "le la les être avec maison où déjà", "es": "el los las está casa calle según niño"}
