@@ -18,7 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pvflow.llm.common import materialize, require
 from pvflow.llm.phrases import Marks
@@ -27,6 +26,9 @@ from pvflow.llm.rolling import RangeHash, mix
 #: Index entries that one task sorts at a time.
 GROUP_ENTRIES = 2_000_000
 
+#: Counters that tell common differences of lines from rare ones.  If many share one, more lines are compared.
+COUNTERS = 1 << 20
+
 
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` edits turn a into b.
@@ -114,6 +116,19 @@ def _grams(line: str) -> np.ndarray:
     return np.sort(grams | (np.arange(len(grams)) - np.searchsorted(grams, grams)) << 40)
 
 
+def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, number of tokens in each, all tokens, their counters), a thousand rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            tokens = part.column("tokens")
+            size = np.diff(tokens.offsets.to_numpy()).astype(np.int64)
+            token = tokens.flatten().to_numpy()
+            head = mix(part.column("head").to_numpy().view(np.uint64))
+            place = mix(np.repeat(head, size) + token.view(np.uint64)) % np.uint64(COUNTERS)
+            yield part, size, token, place.astype(np.int64)
+
+
 def _alike(apart: DataFrame, edits: int) -> DataFrame:
     """(line, near): lines that aren't settled, with earlier ones that differ from the same head in a similar way.
 
@@ -138,12 +153,32 @@ def _alike(apart: DataFrame, edits: int) -> DataFrame:
         differences, "head long, line long, doc long, no long, settled boolean, tokens array<long>")
     d = materialize(d.select("head", "line", F.struct("doc", "no", "line").alias("place"), "settled", "tokens",
                              F.size("tokens").alias("differ")), "line-differences")
-    each = d.withColumn("token", F.explode("tokens")).drop("tokens")
-    owners = each.groupBy("head", "token").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
-    # Rare ones come first; ``left`` counts a difference and those after it, so those of one owner needn't be kept.
-    order = Window.partitionBy("head", "line").orderBy(F.desc("owners"), F.desc("token"))
-    each = materialize(each.join(owners, ["head", "token"]).withColumn("left", F.row_number().over(order)).where(
-        F.col("left") >= F.col("differ") - room), "ordered-differences")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, place in _flat(batches):
+            place, n = np.unique(place, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], names=["counter", "n"])
+
+    counted = d.select("head", "tokens").mapInArrow(tally, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    owners = np.zeros(COUNTERS, np.int64)
+    owners[counted["counter"]] = counted["n"]
+    owners = d.sparkSession.sparkContext.broadcast(owners)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rare ones come first; ``left`` counts a difference and those after it.  Those of one owner needn't be kept."""
+        for part, size, token, place in _flat(batches):
+            n, row = owners.value[place], np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((token, n, row))
+            rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            keep = (rank <= room) & (n[order] > 1)
+            own = part.select(["head", "place", "settled", "differ"]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(token[order][keep]), pa.array((np.repeat(size, size) - rank)[keep])],
+                names=["head", "place", "settled", "differ", "token", "left"])
+
+    each = materialize(d.select("head", "tokens", "place", "settled", "differ").mapInArrow(
+        rarest, "head long, place struct<doc:long,no:long,line:long>, settled boolean, differ int, token long, left long"),
+        "rare-differences")
 
     def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         return rows.select("head", *keys, *[F.col(c).alias(f"{name}_{c}") for c in rows.columns if c in ("place", "differ", "left")])
